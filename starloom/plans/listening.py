@@ -27,11 +27,13 @@ PERCENTILE_ACCURACY = 10_000
 #: Width of the time buckets that split a user's plays for ordered scans.
 HISTORY_BUCKET_MS = 3_600_000
 
-_NON_EMPTY_USER = F.col("userId") != ""
+
+def _non_empty_user():
+    return F.col("userId") != ""
 
 
 def _user_or_null():
-    return F.when(_NON_EMPTY_USER, F.col("userId"))
+    return F.when(_non_empty_user(), F.col("userId"))
 
 
 def daily_activity(events: DataFrame, approx: bool = False) -> DataFrame:
@@ -54,7 +56,7 @@ def daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def song_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = plays(inputs.events(spark, source_dir)).where(_NON_EMPTY_USER)
+    p = plays(inputs.events(spark, source_dir)).where(_non_empty_user())
     return p.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.approx_count_distinct("userId", SONG_LISTENERS_RSD).cast("double").alias("listeners_estimate"),
@@ -69,7 +71,7 @@ def plays_by_hour_level(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listening_time_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = plays(inputs.events(spark, source_dir)).where(_NON_EMPTY_USER)
+    p = plays(inputs.events(spark, source_dir)).where(_non_empty_user())
     return p.groupBy(
         user_id_int("userId").alias("user_id"), F.date_format(epoch_ms_to_timestamp("ts"), "yyyy-MM").alias("month")
     ).agg(F.count(F.lit(1)).alias("plays"), F.sum("length").alias("seconds"))
@@ -96,7 +98,7 @@ def level_runs(events: DataFrame, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFra
     merges a bucket's first run into the previous bucket's last run when the
     level did not change, over the (much smaller) table of bucket runs.
     """
-    rows = plays(events).where(_NON_EMPTY_USER).select(
+    rows = plays(events).where(_non_empty_user()).select(
         user_id_int("userId").alias("user_id"),
         "level",
         F.struct(F.col("ts"), F.col("sessionId"), F.col("itemInSession")).alias("pos"),
@@ -134,7 +136,7 @@ def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessions(events: DataFrame) -> DataFrame:
     """One row per (user, session id) of logged-in rows, exact copies counted once."""
-    rows = events.where(_NON_EMPTY_USER).distinct()
+    rows = events.where(_non_empty_user()).distinct()
     is_play = F.col("page") == "NextSong"
     per = rows.groupBy("userId", "sessionId").agg(
         F.min("ts").alias("__first"),
