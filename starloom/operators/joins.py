@@ -70,11 +70,16 @@ def skew_join(
     how: str = "inner",
     hot_share: float = DEFAULT_HOT_SHARE,
     collapse_copies: bool = False,
+    detect_on: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` (the large, possibly skewed side) to ``right`` on ``on``.
 
     ``how`` is ``inner`` or ``left``.  Results equal ``left.join(right, on,
     how)`` row for row, duplicates included.  NULL keys never match.
+
+    Hot keys are counted on ``detect_on`` when given: a cheaper frame with the
+    same key distribution, such as the raw key columns before a
+    de-duplication, so detection reads only the key columns of the scan.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
@@ -82,7 +87,7 @@ def skew_join(
     probe = left
     if collapse_copies:
         probe = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    rows, total = hot_keys(left, on, hot_share)
+    rows, total = hot_keys((detect_on if detect_on is not None else left).select(*on), on, hot_share)
     if not rows:
         joined = probe.join(right, on, how)
     else:

@@ -104,14 +104,16 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
-        .option("nullValue", "")
         .csv(path)
     )
 
 
 def read_csv_quoted(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read back a file written by :func:`write_csv_quoted`, all columns as text."""
+    """Read back a file written by :func:`write_csv_quoted`, all columns as text.
+
+    Every field is quoted, so an empty field is empty text; the NULL marker is
+    set to a character that never occurs so that it is not read as NULL.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
@@ -121,6 +123,7 @@ def read_csv_quoted(spark, path: str, columns: list[str]) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("nullValue", "\u0000")
         .csv(path)
     )
 

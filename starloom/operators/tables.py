@@ -84,7 +84,7 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._log(name))
 
-    def live_segments(self, name: str) -> list[tuple[Segment, set]]:
+    def live_segments(self, name: str) -> list[tuple[Segment, dict[str, set]]]:
         """Published segments in force, each with the slice values it has lost.
 
         Contents start at the last ``replace``; a later ``replace_slices``
@@ -95,13 +95,13 @@ class TableStore:
         for i, seg in enumerate(log):
             if seg.mode == "replace":
                 start = i
-        live: list[tuple[Segment, set]] = []
+        live: list[tuple[Segment, dict[str, set]]] = []
         for seg in log[start:]:
             if seg.mode == "replace_slices":
                 replaced = {str(v) for v in seg.slices or []}
                 for _, dropped in live:
-                    dropped |= replaced
-            live.append((seg, set()))
+                    dropped.setdefault(seg.slice_column, set()).update(replaced)
+            live.append((seg, {}))
         return live
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -114,9 +114,9 @@ class TableStore:
         frames = []
         for seg, dropped in live:
             df = self.spark.read.option("basePath", seg.path).parquet(seg.path)
-            if dropped:
-                col = F.col(seg.slice_column).cast("string")
-                df = df.where(~col.isin(sorted(dropped)) | col.isNull())
+            for column, values in dropped.items():
+                col = F.col(column).cast("string")
+                df = df.where(~col.isin(sorted(values)) | col.isNull())
             frames.append(df)
         out = frames[0]
         for df in frames[1:]:

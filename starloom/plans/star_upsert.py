@@ -27,6 +27,7 @@ from starloom.operators.loads import insert_ignore, upsert_columns
 from starloom.operators.quality import QualityError
 from starloom.operators.tables import TableStore, table_store
 from starloom.plans import inputs
+from starloom.session import cut_lineage
 from starloom.sources.logs import plays, user_id_int
 
 #: Width of the buckets used to number plays in parallel (one minute).
@@ -172,7 +173,7 @@ def upsert_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
-    records = inputs.first_song_records(spark, source_dir).rows
+    records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
     return songplays_batch(inputs.events(spark, source_dir), merge_songs(None, records), merge_artists(None, records))
 
 
@@ -182,7 +183,7 @@ def top_songs_by_plays(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
     Counting is a partial aggregation; the ranking is a top-k, which Spark
     evaluates per partition before merging, so no task sees all songs.
     """
-    records = inputs.first_song_records(spark, source_dir).rows
+    records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
     songs = merge_songs(None, records)
     artists = merge_artists(None, records)
     fact = songplays_batch(inputs.events(spark, source_dir), songs, artists)
@@ -205,7 +206,7 @@ def load_upsert_star(spark: SparkSession, source_dir: str, store: TableStore) ->
     Songs and artists load before the log.  Every failure condition is checked
     before the first write, so a failed load leaves all tables unchanged.
     """
-    records = inputs.first_song_records(spark, source_dir).rows
+    records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
     events = inputs.events(spark, source_dir)
     validate_plays(events)
     validate_songs(records)

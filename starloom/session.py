@@ -80,3 +80,14 @@ def input_path(source_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, source_dir: str, table: str):
     """Read one input table of a source folder."""
     return spark.read.parquet(input_path(source_dir, table))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
+
+    Jobs that act on the same staged input several times (validate, merge,
+    look up) use this so the input is parsed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
