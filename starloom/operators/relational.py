@@ -1,0 +1,79 @@
+"""Small relational helpers whose semantics differ from the obvious one-liner.
+
+Plain projections, filters and counts are written directly with the
+DataFrame API in the jobs; the helpers here carry a rule worth naming.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.joins import lookup_first, skew_join
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns: ``{source: target}`` in output order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def project_positions(df: DataFrame, indexes: list[int], names: list[str]) -> DataFrame:
+    """Select columns by ordinal position and name them."""
+    return df.select(*[F.col(f"`{df.columns[i]}`").alias(n) for i, n in zip(indexes, names)])
+
+
+def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add computed columns, keeping the rest."""
+    return df.withColumns(exprs)
+
+
+def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose text is not empty; a NULL (how CSV reads an empty field) is dropped too."""
+    return df.where(F.col(column) != "")
+
+
+def filter_key(df: DataFrame, **key) -> DataFrame:
+    """Rows matching every ``column=value`` of a full or partition key."""
+    cond = F.lit(True)
+    for column, value in key.items():
+        cond = cond & (F.col(column) == value)
+    return df.where(cond)
+
+
+def order_by_clustering(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of one partition key in ascending clustering order."""
+    return df.orderBy(*key)
+
+
+def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` in ``order`` when a stable answer is needed."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole distinct rows of the projection (not one row per key)."""
+    return df.select(*columns).distinct()
+
+
+def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each named table, as one report."""
+    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def join_inner_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join on one key; NULL keys never match."""
+    return left.join(right, key)
+
+
+def join_composite(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on several keys with skew handling on the left side."""
+    return skew_join(left, right, keys, how)
+
+
+def join_lookup_first(facts: DataFrame, dim: DataFrame, on: list[str], order: str, carry: list[str]) -> DataFrame:
+    """At most one dimension row per fact (smallest ``order``); the fact count never changes."""
+    return lookup_first(facts, dim, on, order, carry)
