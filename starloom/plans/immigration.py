@@ -23,6 +23,7 @@ from starloom.operators.loads import layout_dist_sort
 from starloom.operators.quality import QualityError, profile_columns
 from starloom.operators.tables import TableStore, table_store
 from starloom.session import ensure_conf, read_input
+from starloom.sources.labels import CODE_ROWS_CTE_SQL as _CODES
 from starloom.sources.labels import (
     CODE_TABLE_MARKERS,
     LABEL_COLUMNS,
@@ -617,3 +618,225 @@ def load_manifest(spark: SparkSession, source_dir: str, store: TableStore, entri
 def immigration_model_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     store = table_store(spark, target_dir, "arrivals-model")
     return load_manifest(spark, source_dir, store, default_manifest())
+
+
+# -- reference SQL (DuckDB, over the raw tables) used to test these jobs ------
+
+
+
+_CODE_LOOKUPS = f"""{_CODES},
+num_labels AS (
+    SELECT table_name, code_num AS code, arg_min(label, line_pos) AS label FROM code_rows
+    WHERE path = '{CURRENT_LABELS}' AND table_name IN ('i94cit_res', 'i94mode', 'i94visa') GROUP BY table_name, code_num
+),
+text_labels AS (
+    SELECT table_name, code, arg_min(label, line_pos) AS label FROM code_rows
+    WHERE path = '{CURRENT_LABELS}' AND table_name NOT IN ('i94cit_res', 'i94mode', 'i94visa') GROUP BY table_name, code
+)"""
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+
+ARRIVALS_BY_PORT_MONTH_SQL = f"""
+WITH {_CODE_LOOKUPS},
+counts AS (SELECT i94port, i94mon, count(*) AS arrivals FROM arrivals GROUP BY i94port, i94mon)
+SELECT c.i94port AS port_code, CAST(trunc(c.i94mon) AS INTEGER) AS month, t.label AS port, c.arrivals
+FROM counts c LEFT JOIN text_labels t ON t.table_name = 'i94port' AND t.code = c.i94port
+"""
+
+STATE_DEMOGRAPHICS_SUMMARY_SQL = f"""
+WITH cities AS (
+    SELECT {_TRIM.format('city')} AS c, state_code, max(total_population) AS tp, max(foreign_born) AS fb,
+           max(number_of_veterans) AS nv, max(median_age) AS ma, min(state) AS st
+    FROM city_demographics GROUP BY 1, 2
+), per_state AS (
+    SELECT state_code, min(st) AS state, count(*) AS cities, CAST(sum(tp) AS BIGINT) AS total_population,
+           CAST(sum(fb) AS BIGINT) AS foreign_born, CAST(sum(nv) AS BIGINT) AS number_of_veterans,
+           avg(ma) AS avg_median_age
+    FROM cities GROUP BY state_code
+), races AS (
+    SELECT state_code, CAST(sum(count) AS BIGINT) AS race_count FROM (SELECT DISTINCT * FROM city_demographics)
+    GROUP BY state_code
+)
+SELECT p.state_code, state, cities, total_population, foreign_born, number_of_veterans, avg_median_age, race_count
+FROM per_state p LEFT JOIN races r ON p.state_code = r.state_code
+"""
+
+ARRIVALS_BY_STATE_DEMOGRAPHICS_SQL = f"""
+WITH {_CODE_LOOKUPS},
+summary AS ({STATE_DEMOGRAPHICS_SUMMARY_SQL}),
+counts AS (SELECT i94addr, count(*) AS arrivals FROM arrivals WHERE i94addr IS NOT NULL GROUP BY i94addr)
+SELECT c.i94addr AS state_code, t.label AS state_name, c.arrivals, s.total_population, s.foreign_born,
+       CASE WHEN s.total_population <> 0 THEN CAST(s.foreign_born AS DOUBLE) / s.total_population END
+           AS foreign_born_share
+FROM counts c
+LEFT JOIN text_labels t ON t.table_name = 'i94addr' AND t.code = c.i94addr
+LEFT JOIN summary s ON s.state_code = c.i94addr
+"""
+
+STAY_LENGTH_BY_VISA_SQL = """
+SELECT visatype, count(*) AS arrivals, count(depdate) AS with_departure,
+       count(*) FILTER (WHERE depdate >= arrdate) AS valid_stays,
+       avg(CASE WHEN depdate >= arrdate THEN depdate - arrdate END) AS avg_stay_days,
+       max(CASE WHEN depdate >= arrdate THEN depdate - arrdate END) AS max_stay_days,
+       count(*) FILTER (WHERE depdate < arrdate) AS invalid_stays
+FROM arrivals GROUP BY visatype
+"""
+
+VISA_MIX_BY_COUNTRY_SQL = f"""
+WITH {_CODE_LOOKUPS},
+counts AS (
+    SELECT i94cit, count(*) FILTER (WHERE i94visa = 1) AS business, count(*) FILTER (WHERE i94visa = 2) AS pleasure,
+           count(*) FILTER (WHERE i94visa = 3) AS student,
+           count(*) FILTER (WHERE i94visa IS NULL OR i94visa NOT IN (1, 2, 3)) AS other, count(*) AS total
+    FROM arrivals GROUP BY i94cit
+)
+SELECT c.i94cit, n.label AS country, business, pleasure, student, other, total
+FROM counts c LEFT JOIN num_labels n ON n.table_name = 'i94cit_res' AND n.code = c.i94cit
+"""
+
+ARRIVAL_AGE_GROUPS_SQL = """
+SELECT i94visa,
+       CASE WHEN i94bir IS NULL OR i94bir < 0 THEN 'unknown' WHEN floor(i94bir) <= 17 THEN '0-17'
+            WHEN floor(i94bir) <= 34 THEN '18-34' WHEN floor(i94bir) <= 54 THEN '35-54'
+            WHEN floor(i94bir) <= 74 THEN '55-74' ELSE '75+' END AS age_group,
+       count(*) AS arrivals
+FROM arrivals GROUP BY 1, 2
+"""
+
+COUNTRY_TEMPERATURE_YEARLY_SQL = f"""
+SELECT upper({_TRIM.format('Country')}) AS country, CAST(year(CAST(dt AS DATE)) AS INTEGER) AS year,
+       avg(AverageTemperature) AS avg_temperature, count(*) AS readings,
+       count(DISTINCT (City, Latitude, Longitude)) AS cities
+FROM city_temperatures WHERE AverageTemperature IS NOT NULL GROUP BY 1, 2
+"""
+
+AIRPORTS_BY_REGION_TYPE_SQL = """
+SELECT iso_country, iso_region, type, count(*) AS airports, count(iata_code) AS with_iata,
+       avg(elevation_ft) AS avg_elevation_ft, max(elevation_ft) AS max_elevation_ft
+FROM airport_codes GROUP BY 1, 2, 3
+"""
+
+CODE_TABLES_EXTRACT_SQL = f"WITH {_CODES}\nSELECT path, table_name, code, code_num, label FROM code_rows"
+
+CODE_TABLE_CHECKS_SQL = f"""
+WITH {_CODES},
+names(table_name) AS (VALUES ('i94cit_res'), ('i94port'), ('i94mode'), ('i94addr'), ('i94visa')),
+nulls AS (
+    SELECT table_name,
+           count(*) FILTER (WHERE CASE WHEN table_name IN ('i94cit_res', 'i94mode', 'i94visa')
+                                       THEN code_num IS NULL ELSE code IS NULL END) AS n
+    FROM code_rows WHERE path = '{CURRENT_LABELS}' GROUP BY table_name
+)
+SELECT names.table_name, CAST(coalesce(n, 0) AS BIGINT) AS null_codes, coalesce(n, 0) = 0 AS passed
+FROM names LEFT JOIN nulls USING (table_name)
+"""
+
+CODE_TABLE_REVISION_DIFF_SQL = f"""
+WITH {_CODES},
+firsts AS (
+    SELECT path, table_name, code, arg_min(label, line_pos) AS label FROM code_rows
+    WHERE path IN ('{PREVIOUS_LABELS}', '{CURRENT_LABELS}') GROUP BY path, table_name, code
+),
+old AS (SELECT table_name, code, label AS old_label FROM firsts WHERE path = '{PREVIOUS_LABELS}'),
+new AS (SELECT table_name, code, label AS new_label FROM firsts WHERE path = '{CURRENT_LABELS}')
+SELECT coalesce(o.table_name, n.table_name) AS table_name, coalesce(o.code, n.code) AS code, old_label, new_label,
+       CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old o FULL OUTER JOIN new n ON o.table_name = n.table_name AND o.code = n.code
+WHERE o.code IS NULL OR n.code IS NULL OR old_label <> new_label
+"""
+
+DECODE_ARRIVALS_SQL = f"""
+WITH {_CODE_LOOKUPS}
+SELECT a.cicid, c1.label AS citizenship, c2.label AS residence, p.label AS port, m.label AS mode,
+       s.label AS state, v.label AS visa_category
+FROM arrivals a
+LEFT JOIN num_labels c1 ON c1.table_name = 'i94cit_res' AND c1.code = a.i94cit
+LEFT JOIN num_labels c2 ON c2.table_name = 'i94cit_res' AND c2.code = a.i94res
+LEFT JOIN text_labels p ON p.table_name = 'i94port' AND p.code = a.i94port
+LEFT JOIN num_labels m ON m.table_name = 'i94mode' AND m.code = a.i94mode
+LEFT JOIN text_labels s ON s.table_name = 'i94addr' AND s.code = a.i94addr
+LEFT JOIN num_labels v ON v.table_name = 'i94visa' AND v.code = a.i94visa
+"""
+
+ARRIVALS_BY_CLIMATE_SQL = f"""
+WITH {_CODE_LOOKUPS},
+per_code AS (SELECT i94cit, count(*) AS n FROM arrivals GROUP BY i94cit),
+per_country AS (
+    SELECT l.label AS country, sum(n) AS arrivals FROM per_code
+    JOIN num_labels l ON l.table_name = 'i94cit_res' AND l.code = per_code.i94cit GROUP BY l.label
+),
+temps AS (
+    SELECT upper({_TRIM.format('Country')}) AS k, count(*) AS temperature_rows, avg(AverageTemperature) AS avg_temperature
+    FROM city_temperatures WHERE AverageTemperature IS NOT NULL GROUP BY 1
+)
+SELECT country, CAST(arrivals AS BIGINT) AS arrivals, CAST(coalesce(temperature_rows, 0) AS BIGINT) AS temperature_rows,
+       avg_temperature
+FROM per_country LEFT JOIN temps ON upper({_TRIM.format('country')}) = temps.k
+"""
+
+ARRIVALS_ORPHAN_CODES_SQL = f"""
+WITH {_CODES},
+cur AS (SELECT * FROM code_rows WHERE path = '{CURRENT_LABELS}'),
+refs AS (
+    SELECT 'arrivals.i94cit' AS source_column, 'i94cit_res' AS table_name, i94cit AS num, NULL::VARCHAR AS text FROM arrivals
+    UNION ALL SELECT 'arrivals.i94res', 'i94cit_res', i94res, NULL FROM arrivals
+    UNION ALL SELECT 'arrivals.i94port', 'i94port', NULL, i94port FROM arrivals
+    UNION ALL SELECT 'arrivals.i94mode', 'i94mode', i94mode, NULL FROM arrivals
+    UNION ALL SELECT 'arrivals.i94addr', 'i94addr', NULL, i94addr FROM arrivals
+    UNION ALL SELECT 'arrivals.i94visa', 'i94visa', i94visa, NULL FROM arrivals
+    UNION ALL SELECT 'city_demographics.state_code', 'i94addr', NULL, state_code FROM city_demographics
+)
+SELECT source_column,
+       CASE WHEN num IS NOT NULL THEN
+           CASE WHEN num = floor(num) THEN CAST(CAST(num AS BIGINT) AS VARCHAR) ELSE CAST(num AS VARCHAR) END
+       ELSE text END AS code,
+       count(*) AS rows
+FROM refs r
+WHERE (num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.table_name = r.table_name AND c.code_num = r.num))
+   OR (text IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.table_name = r.table_name AND c.code = r.text))
+GROUP BY 1, 2
+"""
+
+ARRIVALS_RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE NOT ({pred})) AS violations FROM arrivals"
+    for name, pred in ARRIVAL_RULES
+)
+
+ARRIVALS_LENGTH_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {n} AS max_allowed, count(*) FILTER (WHERE length({c}) > {n}) AS over_limit, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM arrivals"
+    for c, n in FACT_LENGTHS
+)
+
+
+def _profile_sql() -> str:
+    fields = [part.strip().split(" ") for part in FACT_DDL.split(",")]
+    return "\nUNION ALL\n".join(
+        f"SELECT {i + 1} AS position, '{name}' AS column_name, '{kind}' AS data_type, count(\"{name}\") AS non_null, "
+        f"count(*) - count(\"{name}\") AS nulls FROM arrivals"
+        for i, (name, kind) in enumerate(fields)
+    )
+
+
+ARRIVALS_COLUMN_PROFILE_SQL = _profile_sql()
+
+ARRIVALS_FACT_LOAD_SQL = "SELECT * FROM arrivals"
+CITY_DEMOGRAPHICS_LOAD_SQL = "SELECT * FROM city_demographics"
+AIRPORT_CODES_LOAD_SQL = "SELECT * FROM airport_codes"
+WORLD_TEMPERATURE_LOAD_SQL = """
+SELECT CAST(dt AS DATE) AS dt, AverageTemperature, AverageTemperatureUncertainty, City, Country, Latitude, Longitude
+FROM city_temperatures
+"""
+
+ARRIVALS_MONTH_BACKFILL_SQL = """
+SELECT CAST(trunc(i94mon) AS INTEGER) AS month, count(*) AS rows FROM arrivals WHERE i94mon IS NOT NULL GROUP BY i94mon
+"""
+
+IMMIGRATION_MODEL_LOAD_SQL = f"""
+WITH {_CODES},
+codes AS (SELECT table_name, count(*) AS n FROM code_rows WHERE path = '{CURRENT_LABELS}' GROUP BY table_name)
+SELECT 'immigration' AS table_name, count(*) AS row_count FROM arrivals
+UNION ALL SELECT 'us_cities_demographics', count(*) FROM city_demographics
+UNION ALL SELECT 'airport_codes', count(*) FROM airport_codes
+UNION ALL SELECT 'world_temperature', count(*) FROM city_temperatures
+UNION ALL SELECT table_name, n FROM codes
+"""

@@ -202,3 +202,82 @@ def match_rates(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def play_match_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_rates(inputs.events(spark, source_dir), inputs.song_records(spark, source_dir).rows)
+
+
+# -- reference SQL (DuckDB, over the raw tables) used to test these jobs ------
+
+_PLAY_DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
+_USER_OR_NULL = "CASE WHEN userId <> '' THEN userId END"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_PLAY_DAY} AS day, count(DISTINCT {_USER_OR_NULL}) AS users, count(*) AS plays
+FROM listen_events WHERE page = 'NextSong' GROUP BY 1
+"""
+
+PLAYS_BY_HOUR_LEVEL_SQL = f"""
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT {_USER_OR_NULL}) AS users
+FROM listen_events WHERE page = 'NextSong' GROUP BY 1, 2
+"""
+
+LISTENING_TIME_BY_USER_MONTH_SQL = """
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, strftime(make_timestamp(ts * 1000), '%Y-%m') AS month,
+       count(*) AS plays, sum(length) AS seconds
+FROM listen_events WHERE page = 'NextSong' AND userId <> '' GROUP BY userId, 2
+"""
+
+ARTIST_PLAY_COUNTS_SQL = f"""
+SELECT artist, count(*) AS plays, count(DISTINCT {_USER_OR_NULL}) AS listeners,
+       CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS play_share
+FROM listen_events WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH logged_in AS (SELECT DISTINCT * FROM listen_events WHERE userId <> '')
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id,
+       make_timestamp(min(ts) * 1000) AS started, make_timestamp(max(ts) * 1000) AS ended,
+       CAST(max(ts) - min(ts) AS DOUBLE) / 1000.0 AS duration_seconds,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN struct_pack(s := song, a := artist) END) AS distinct_songs
+FROM logged_in GROUP BY userId, sessionId
+"""
+
+USER_LEVEL_HISTORY_SQL = """
+WITH p AS (
+    SELECT TRY_CAST(userId AS INTEGER) AS user_id, level, ts, sessionId, itemInSession
+    FROM listen_events WHERE page = 'NextSong' AND userId <> ''
+), flagged AS (
+    SELECT *, CASE WHEN lag(level) OVER w IS NOT DISTINCT FROM level THEN 0 ELSE 1 END AS chg
+    FROM p WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession)
+), numbered AS (
+    SELECT *, sum(chg) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+    FROM flagged
+), runs AS (
+    SELECT user_id, run_id, any_value(level) AS level, min(ts) AS start_ts, count(*) AS plays
+    FROM numbered GROUP BY user_id, run_id
+)
+SELECT user_id, level, make_timestamp(start_ts * 1000) AS valid_from,
+       make_timestamp(lead(start_ts) OVER (PARTITION BY user_id ORDER BY run_id) * 1000) AS valid_to, plays
+FROM runs
+"""
+
+
+def _match_rate_sql() -> str:
+    from starloom.sources.songs import SONG_RECORDS_CTE_SQL
+
+    return f"""
+WITH {SONG_RECORDS_CTE_SQL},
+exact AS (SELECT DISTINCT title, artist_name, duration FROM song_records),
+names AS (SELECT DISTINCT artist_name FROM song_records),
+p AS (SELECT {_PLAY_DAY} AS day, song, artist, length FROM listen_events WHERE page = 'NextSong')
+SELECT p.day, count(*) AS plays, count(e.title) AS matched, count(n.artist_name) AS artist_matched,
+       CAST(count(e.title) AS DOUBLE) / count(*) AS match_rate
+FROM p
+LEFT JOIN exact e ON e.title = p.song AND e.artist_name = p.artist AND e.duration = p.length
+LEFT JOIN names n ON n.artist_name = p.artist
+GROUP BY p.day
+"""
+
+
+PLAY_MATCH_RATE_DAILY_SQL = _match_rate_sql()

@@ -232,3 +232,73 @@ def upsert_star_load(spark: SparkSession, source_dir: str, target_dir: str | Non
     store = table_store(spark, target_dir, "upsert-star")
     written = load_upsert_star(spark, source_dir, store)
     return spark.read.parquet(written).select(*SONGPLAY_COLUMNS)
+
+
+# -- reference SQL (DuckDB, over the raw tables) used to test these jobs ------
+
+
+def _upsert_cte() -> str:
+    from starloom.sources.songs import SONG_RECORDS_CTE_SQL
+
+    return f"""{SONG_RECORDS_CTE_SQL},
+upsert_songs AS (
+    SELECT song_id, arg_min(struct_pack(title := title, artist_id := artist_id, year := year, duration := duration), path)
+               AS v
+    FROM first_song_records GROUP BY song_id
+),
+songs AS (SELECT song_id, v.title AS title, v.artist_id AS artist_id, v.year AS year, v.duration AS duration FROM upsert_songs),
+upsert_artists AS (
+    SELECT artist_id, arg_min(struct_pack(n := artist_name), path) AS f,
+           arg_max(struct_pack(l := artist_location, la := artist_latitude, lo := artist_longitude), path) AS l
+    FROM first_song_records WHERE artist_id IS NOT NULL GROUP BY artist_id
+),
+artists AS (
+    SELECT artist_id, f.n AS name, l.l AS location, l.la AS latitude, l.lo AS longitude FROM upsert_artists
+),
+lookup AS (
+    SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id, arg_min(s.artist_id, s.song_id) AS artist_id
+    FROM songs s JOIN artists a ON s.artist_id = a.artist_id GROUP BY s.title, a.name, s.duration
+),
+songplays AS (
+    SELECT CAST(row_number() OVER (ORDER BY p.ts NULLS FIRST, p.sessionId NULLS FIRST, p.itemInSession NULLS FIRST,
+                                   p.userId NULLS FIRST, p.level NULLS FIRST, p.location NULLS FIRST,
+                                   p.userAgent NULLS FIRST, p.song NULLS FIRST, p.artist NULLS FIRST,
+                                   p.length NULLS FIRST, k.song_id NULLS FIRST) AS BIGINT) AS songplay_id,
+           make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(NULLIF(trim(p.userId), '') AS INTEGER) AS user_id,
+           p.level, k.song_id, k.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+    FROM listen_events p LEFT JOIN lookup k ON k.title = p.song AND k.name = p.artist AND k.duration = p.length
+    WHERE p.page = 'NextSong'
+)"""
+
+
+UPSERT_SONGS_SQL = f"WITH {_upsert_cte()}\nSELECT * FROM songs"
+UPSERT_ARTISTS_SQL = f"WITH {_upsert_cte()}\nSELECT * FROM artists"
+UPSERT_SONGPLAYS_SQL = f"WITH {_upsert_cte()}\nSELECT * FROM songplays"
+
+UPSERT_USERS_SQL = """
+WITH p AS (
+    SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName, lastName, gender, level,
+           row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS first_rank,
+           row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS last_rank
+    FROM listen_events WHERE page = 'NextSong'
+)
+SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+FROM p f JOIN p l ON f.user_id = l.user_id AND f.first_rank = 1 AND l.last_rank = 1
+"""
+
+UPSERT_TIME_SQL = """
+WITH t AS (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM listen_events WHERE page = 'NextSong')
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS VARCHAR) AS weekday
+FROM t
+"""
+
+TOP_SONGS_BY_PLAYS_SQL = f"""
+WITH {_upsert_cte()},
+counts AS (SELECT song_id, count(*) AS plays FROM songplays WHERE song_id IS NOT NULL GROUP BY song_id),
+top AS (SELECT song_id, plays, row_number() OVER (ORDER BY plays DESC, song_id) AS rank FROM counts)
+SELECT CAST(t.rank AS INTEGER) AS rank, t.song_id, s.title, a.name AS artist_name, t.plays
+FROM top t LEFT JOIN songs s ON s.song_id = t.song_id LEFT JOIN artists a ON a.artist_id = s.artist_id
+WHERE t.rank <= 10
+"""

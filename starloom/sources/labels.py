@@ -133,3 +133,46 @@ def code_table(rows: DataFrame, table_name: str, first_only: bool = False) -> Da
         out = out.groupBy("code").agg(F.min_by(F.col(label), F.struct("path", "line_pos")).alias(label))
         return out
     return out.select("code", LABEL_COLUMNS[table_name])
+
+
+#: Label extraction as DuckDB SQL over a ``label_files`` table: a CTE list
+#: defining ``code_rows(path, table_name, line_pos, code, code_num, label)``
+#: with the same rows as :func:`extract_code_rows`, used to test the Spark job.
+CODE_ROWS_CTE_SQL = r"""
+label_markers(marker, table_name) AS (
+    VALUES ('i94cntyl', 'i94cit_res'), ('i94prtl', 'i94port'), ('i94model', 'i94mode'),
+           ('i94addrl', 'i94addr'), ('I94VISA', 'i94visa')
+),
+label_tails AS (
+    SELECT f.path, m.table_name, substr(f.body, strpos(f.body, m.marker)) AS tail
+    FROM label_files f, label_markers m
+    WHERE strpos(f.body, m.marker) > 0
+),
+label_blocks AS (
+    SELECT path, table_name, string_split(substr(tail, 1, strpos(tail, ';') - 1), chr(10)) AS parts
+    FROM label_tails WHERE strpos(tail, ';') > 0
+),
+label_lines AS (
+    SELECT path, table_name, pos - 1 AS line_pos, parts[pos] AS line
+    FROM (SELECT path, table_name, parts, generate_subscripts(parts, 1) AS pos FROM label_blocks)
+),
+label_sides AS (
+    SELECT path, table_name, line_pos,
+           regexp_replace(string_split(line, '=')[1], '^\s+|\s+$', '', 'g') AS c,
+           regexp_replace(string_split(line, '=')[2], '^\s+|\s+$', '', 'g') AS l
+    FROM label_lines
+    WHERE line_pos > 0 AND contains(line, '=')
+),
+code_rows AS (
+    SELECT path, table_name, CAST(line_pos AS INTEGER) AS line_pos,
+           CASE WHEN starts_with(c, '''') THEN substr(c, 2, length(c) - 2) ELSE c END AS code,
+           CASE WHEN table_name IN ('i94cit_res', 'i94mode', 'i94visa')
+                THEN TRY_CAST(CASE WHEN starts_with(c, '''') THEN substr(c, 2, length(c) - 2) ELSE c END AS DOUBLE)
+           END AS code_num,
+           CASE WHEN starts_with(l, '''') THEN substr(l, 2, length(l) - 2) ELSE l END AS label
+    FROM label_sides
+),
+code_first AS (
+    SELECT path, table_name, code, code_num, arg_min(label, line_pos) AS label
+    FROM code_rows GROUP BY path, table_name, code, code_num
+)"""

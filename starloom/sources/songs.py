@@ -158,3 +158,58 @@ def first_record_per_file(song_files: DataFrame) -> Staged:
     rows = typed.where(F.col("reason").isNull()).select("path", *SONG_FIELD_NAMES)
     quarantine = typed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     return Staged(rows, quarantine)
+
+
+#: Song record staging as DuckDB SQL over a ``song_files`` table: a CTE list
+#: defining ``song_records`` with the same rows and types as
+#: :func:`stage_song_records`, used to test the Spark job.
+SONG_RECORDS_CTE_SQL = r"""
+song_line_parts AS (
+    SELECT path, string_split(body, chr(10)) AS parts FROM song_files
+),
+song_lines AS (
+    SELECT path, CAST(pos - 1 AS INTEGER) AS line_no, parts[pos] AS line
+    FROM (SELECT path, parts, generate_subscripts(parts, 1) AS pos FROM song_line_parts)
+    WHERE NOT regexp_matches(parts[pos], '^\s*$')
+),
+song_raw AS (
+    SELECT path, line_no, line,
+           coalesce(TRY(json_type(line)) = 'OBJECT', false) AS is_object,
+           TRY(json_extract_string(line, '$.num_songs')) AS r_num_songs,
+           TRY(json_extract_string(line, '$.artist_id')) AS artist_id,
+           TRY(json_extract_string(line, '$.artist_latitude')) AS r_artist_latitude,
+           TRY(json_extract_string(line, '$.artist_longitude')) AS r_artist_longitude,
+           TRY(json_extract_string(line, '$.artist_location')) AS artist_location,
+           TRY(json_extract_string(line, '$.artist_name')) AS artist_name,
+           TRY(json_extract_string(line, '$.song_id')) AS song_id,
+           TRY(json_extract_string(line, '$.title')) AS title,
+           TRY(json_extract_string(line, '$.duration')) AS r_duration,
+           TRY(json_extract_string(line, '$.year')) AS r_year
+    FROM song_lines
+),
+song_typed AS (
+    SELECT *,
+           CASE WHEN regexp_matches(r_num_songs, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(r_num_songs) AS INTEGER) END AS num_songs,
+           TRY_CAST(r_artist_latitude AS DOUBLE) AS artist_latitude,
+           TRY_CAST(r_artist_longitude AS DOUBLE) AS artist_longitude,
+           TRY_CAST(r_duration AS DOUBLE) AS duration,
+           CASE WHEN regexp_matches(r_year, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(r_year) AS INTEGER) END AS year
+    FROM song_raw
+),
+song_records AS (
+    SELECT path, line_no, num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+           artist_name, song_id, title, duration, year
+    FROM song_typed
+    WHERE is_object
+      AND (r_num_songs IS NULL OR num_songs IS NOT NULL)
+      AND (r_artist_latitude IS NULL OR artist_latitude IS NOT NULL)
+      AND (r_artist_longitude IS NULL OR artist_longitude IS NOT NULL)
+      AND (r_duration IS NULL OR duration IS NOT NULL)
+      AND (r_year IS NULL OR year IS NOT NULL)
+),
+first_song_lines AS (
+    SELECT path, min(line_no) AS line_no FROM song_lines GROUP BY path
+),
+first_song_records AS (
+    SELECT r.* FROM song_records r JOIN first_song_lines f ON r.path = f.path AND r.line_no = f.line_no
+)"""

@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from starloom.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from starloom.session import build_session
+
     return build_session("local[4]", shuffle_partitions=8, app="starloom-tests")
 
 
