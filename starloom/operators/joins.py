@@ -42,14 +42,22 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -
     """Keys holding at least ``share`` of the rows, with their row counts.
 
     At most ``1/share`` keys can qualify, so the result is bounded whatever
-    the data size.
+    the data size.  One job computes both the largest keys (a top-k over the
+    per-key counts) and the total; the two branches share one exchange.
     """
-    total = df.count()
+    limit = int(math.ceil(1 / share))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    top = counts.orderBy(F.desc("__rows")).limit(limit).withColumn("__total", F.lit(None).cast("bigint"))
+    total_row = counts.agg(F.sum("__rows").cast("bigint").alias("__total"))
+    for k in keys:
+        total_row = total_row.withColumn(k, F.lit(None).cast(df.schema[k].dataType))
+    both = top.unionByName(total_row.withColumn("__rows", F.lit(None).cast("bigint")))
+    rows = both.collect()
+    total = next((r["__total"] for r in rows if r["__total"] is not None), 0) or 0
     if total == 0:
         return [], 0
     threshold = max(2, int(math.ceil(share * total)))
-    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= threshold).collect()
-    return rows, total
+    return [r for r in rows if r["__rows"] is not None and r["__rows"] >= threshold], total
 
 
 def _salt_table(spark, df: DataFrame, keys: list[str], rows: list, total: int, buckets: int) -> DataFrame:

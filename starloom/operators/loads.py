@@ -65,16 +65,20 @@ def last_write_wins(target: DataFrame | None, batch: DataFrame, keys: list[str],
     return upsert_columns(target, batch, keys, [c for c in batch.columns if c not in keys], order)
 
 
-def layout_dist_sort(df: DataFrame, dist_key: str, sort_key: str, partitions: int | None = None) -> DataFrame:
-    """Co-locate rows by ``dist_key`` and sort each partition by ``sort_key``.
+def layout_dist_sort(
+    df: DataFrame, dist_key: str, sort_key: str, spread: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Co-locate rows by ``dist_key`` and sort them by ``sort_key`` within it.
 
-    A month key has at most 12 values; hashing the key together with a
-    content hash would scatter it, so large loads are range-partitioned on
-    ``(dist_key, sort_key)`` instead, which keeps each key's rows contiguous
-    while still splitting a heavy key over several files.
+    Rows are range-partitioned on ``(dist_key, sort_key, spread)``: each
+    distribution value occupies a contiguous run of partitions, in sort-key
+    order.  A key with few values (a month has twelve) would otherwise put a
+    twelfth of the data in one task; ``spread`` (a unique column such as a
+    record id) lets the range split a heavy value over several partitions.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(dist_key), F.col(sort_key)).sortWithinPartitions(dist_key, sort_key)
+    keys = [dist_key, sort_key] + ([spread] if spread else [])
+    return df.repartitionByRange(n, *[F.col(c) for c in keys]).sortWithinPartitions(*keys)
 
 
 def layout_keyed(df: DataFrame, partition_key: list[str], clustering_key: list[str]) -> DataFrame:

@@ -64,15 +64,18 @@ def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 def foreign_key_violations(child: DataFrame, parent: DataFrame, child_cols: list[str], parent_cols: list[str]) -> DataFrame:
     """One-row frame: child rows with a non-NULL key absent from the parent.
 
-    The parent is reduced to its distinct keys first; the anti join then
-    shuffles only keys.
+    Both sides are reduced to their distinct keys first (the child's with a
+    row count, aggregated map-side), so the anti join shuffles one row per
+    key and a hot key cannot gather its rows in one task.
     """
-    keys = child.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(child_cols)])
-    for i in range(len(child_cols)):
-        keys = keys.where(F.col(f"__k{i}").isNotNull())
-    parent_keys = parent.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(parent_cols)]).distinct()
-    orphans = keys.join(parent_keys, [f"__k{i}" for i in range(len(child_cols))], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    names = [f"__k{i}" for i in range(len(child_cols))]
+    keys = child.select(*[F.col(c).alias(n) for c, n in zip(child_cols, names)])
+    for n in names:
+        keys = keys.where(F.col(n).isNotNull())
+    counted = keys.groupBy(*names).agg(F.count(F.lit(1)).alias("__rows"))
+    parent_keys = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_cols, names)]).distinct()
+    orphans = counted.join(parent_keys, names, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def table_report(df: DataFrame, table_name: str, counts: dict[str, Column]) -> DataFrame:
@@ -113,8 +116,8 @@ def check_fail_fast(
 ) -> DataFrame:
     """Evaluate scalar checks in order and stop at the first mismatch.
 
-    Each check is a function returning a frame whose first cell is the value;
-    a check returning no row or a NULL fails.  The report lists the checks
+    Each check is a function returning the value, or a frame whose first
+    cell is the value; a check returning no row or a NULL fails.  The report lists the checks
     evaluated, up to and including the failing one; with ``raise_on_failure``
     a :class:`QualityError` naming the 0-based index follows the report.
     """
@@ -122,15 +125,19 @@ def check_fail_fast(
     spark = None
     failed_at = None
     for i, (make, expected) in enumerate(checks):
-        frame = make()
-        spark = frame.sparkSession
-        first = frame.first()
-        actual = None if first is None else first[0]
+        value = make()
+        if isinstance(value, DataFrame):
+            spark = value.sparkSession
+            first = value.first()
+            actual = None if first is None else first[0]
+        else:
+            actual = value
         passed = actual is not None and int(actual) == int(expected)
         rows.append((i, None if actual is None else int(actual), int(expected), passed))
         if not passed:
             failed_at = i
             break
+    spark = spark or SparkSession.getActiveSession()
     report = spark.createDataFrame(rows, FAIL_FAST_SCHEMA)
     if failed_at is not None:
         log.error("data quality report: %s", rows)

@@ -58,12 +58,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Log entries seen or written through this instance (one writer per store).
+        self._known: dict[str, list[Segment]] = {}
 
     # -- reading ---------------------------------------------------------
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
 
     def _log(self, name: str) -> list[Segment]:
+        if name not in self._known:
+            self._known[name] = self._read_log(name)
+        return list(self._known[name])
+
+    def _read_log(self, name: str) -> list[Segment]:
         try:
             rows = (
                 self.spark.read.schema(_LOG_SCHEMA)
@@ -140,12 +147,14 @@ class TableStore:
             "slices": json.dumps([str(v) for v in seg.slices]) if seg.slices is not None else None,
             "partition_by": json.dumps(partition_by or []),
         }
+        known = self._log(name)
         (
             self.spark.createDataFrame([entry], _LOG_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self._log_path(name)}/{seg.seq}")
         )
+        self._known[name] = known + [seg]
 
     def write(
         self,

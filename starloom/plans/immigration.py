@@ -134,7 +134,7 @@ def temperatures_from(raw: DataFrame) -> DataFrame:
 
 def load_fact(store: TableStore, raw: DataFrame) -> DataFrame:
     """Replace the fact, co-located by month and sorted by year within files."""
-    store.replace("immigration", layout_dist_sort(fact_from(raw), "i94mon", "i94yr"))
+    store.replace("immigration", layout_dist_sort(fact_from(raw), "i94mon", "i94yr", spread="cicid"))
     return store.read("immigration").select(*_schema(FACT_DDL).names)
 
 
@@ -533,7 +533,7 @@ def backfill_months(store: TableStore, raw: DataFrame, months: list[float]) -> N
     so a stop leaves the previous contents and a rerun gives the same table.
     """
     fact = fact_from(raw).where(F.col("i94mon").isin(*months))
-    store.replace_slices("immigration", layout_dist_sort(fact, "i94mon", "i94yr"), "i94mon", list(months))
+    store.replace_slices("immigration", layout_dist_sort(fact, "i94mon", "i94yr", spread="cicid"), "i94mon", list(months))
 
 
 def month_report(store: TableStore, months: list[float]) -> DataFrame:
