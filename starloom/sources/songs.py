@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.casts import converts, text_to_double, text_to_int
 
@@ -35,8 +34,6 @@ SONG_FIELDS: list[tuple[str, str]] = [
 ]
 SONG_FIELD_NAMES = [n for n, _ in SONG_FIELDS]
 
-_RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in SONG_FIELD_NAMES])
-
 
 @dataclass
 class Staged:
@@ -70,12 +67,15 @@ def type_song_lines(lines: DataFrame, extract=None) -> DataFrame:
     """Add the typed fields and a quarantine reason to ``path, line_no, line``.
 
     ``extract`` maps a field name to the raw text column for it; by default the
-    line is parsed once with ``from_json`` and fields are matched by key.
+    line is parsed once with ``json_tuple``, a generator that yields every key's
+    value as text (so the optimizer cannot repeat the parse per field), and
+    fields are matched by key, case-sensitively.
     """
     is_object = F.json_object_keys("line").isNotNull()
     if extract is None:
-        parsed = lines.withColumn("__raw", F.from_json("line", _RAW_SCHEMA))
-        raw = {n: F.col("__raw")[n] for n in SONG_FIELD_NAMES}
+        raw_names = [f"__raw_{n}" for n in SONG_FIELD_NAMES]
+        parsed = lines.select("*", F.json_tuple("line", *SONG_FIELD_NAMES).alias(*raw_names))
+        raw = {n: F.col(r) for n, r in zip(SONG_FIELD_NAMES, raw_names)}
     else:
         parsed = lines
         raw = extract
