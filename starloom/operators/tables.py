@@ -50,6 +50,7 @@ class Segment:
     mode: str
     slice_column: str | None
     slices: list | None
+    partition_by: list | None = None
 
 
 class TableStore:
@@ -85,7 +86,8 @@ class TableStore:
         out = []
         for r in sorted(rows, key=lambda r: r["seq"]):
             slices = json.loads(r["slices"]) if r["slices"] else None
-            out.append(Segment(r["seq"], r["segment"], r["mode"], r["slice_column"], slices))
+            parts = json.loads(r["partition_by"]) if r["partition_by"] else None
+            out.append(Segment(r["seq"], r["segment"], r["mode"], r["slice_column"], slices, parts))
         return out
 
     def exists(self, name: str) -> bool:
@@ -119,7 +121,16 @@ class TableStore:
                 raise FileNotFoundError(f"table {name!r} has no published data")
             return self.spark.createDataFrame([], schema)
         frames = []
+        plain = [seg.path for seg, dropped in live if not dropped and seg.mode == "append" and not self._partitioned(seg)]
+        if len(plain) > 1:
+            # many appended segments read as one scan, so the plan does not grow with each append
+            frames.append(self.spark.read.parquet(*plain))
+            plain_set = set(plain)
+        else:
+            plain_set = set()
         for seg, dropped in live:
+            if seg.path in plain_set:
+                continue
             df = self.spark.read.option("basePath", seg.path).parquet(seg.path)
             for column, values in dropped.items():
                 col = F.col(column).cast("string")
@@ -130,6 +141,9 @@ class TableStore:
             out = out.unionByName(df, allowMissingColumns=True)
         return out
 
+    def _partitioned(self, seg: Segment) -> bool:
+        return bool(seg.partition_by)
+
     def path_of(self, name: str) -> str:
         """Folder of the newest segment (for reading one partition of it)."""
         live = self.live_segments(name)
@@ -183,7 +197,7 @@ class TableStore:
         writer.parquet(path)
         if mode == "replace_slices" and slices is None:
             slices = [r[0] for r in df.select(slice_column).distinct().collect()]
-        self._publish(name, Segment(seq, path, mode, slice_column, slices), partition_by)
+        self._publish(name, Segment(seq, path, mode, slice_column, slices, partition_by), partition_by)
         return path
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, prepare=None) -> str:
