@@ -523,6 +523,35 @@ def arrivals_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns(arrivals(spark, source_dir))
 
 
+
+def arrivals_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per port of entry, matched to airports whose IATA code is the port code.
+
+    Both sides are aggregated to one row per code before they meet, so the
+    dominant port is one row on each side of the join.
+    """
+    per_port = (
+        arrivals(spark, source_dir)
+        .where(F.col("i94port").isNotNull())
+        .groupBy("i94port")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    airports = read_input(spark, source_dir, "airport_codes").where(F.col("iata_code").isNotNull())
+    per_code = airports.groupBy("iata_code").agg(
+        F.count(F.lit(1)).alias("airports"),
+        F.max("elevation_ft").alias("max_elevation_ft"),
+        F.count_distinct("iso_region").alias("regions"),
+    )
+    joined = per_port.join(per_code, per_port.i94port == per_code.iata_code, "left")
+    return joined.select(
+        F.col("i94port").alias("port_code"),
+        "arrivals",
+        F.coalesce("airports", F.lit(0)).cast("bigint").alias("airports"),
+        "max_elevation_ft",
+        F.coalesce("regions", F.lit(0)).cast("bigint").alias("regions"),
+    )
+
+
 # -- month slices and the manifest load ---------------------------------------
 
 
@@ -840,3 +869,13 @@ UNION ALL SELECT 'airport_codes', count(*) FROM airport_codes
 UNION ALL SELECT 'world_temperature', count(*) FROM city_temperatures
 UNION ALL SELECT table_name, n FROM codes
 """
+
+ARRIVALS_BY_AIRPORT_SQL = """
+WITH per_port AS (SELECT i94port, count(*) AS arrivals FROM arrivals WHERE i94port IS NOT NULL GROUP BY i94port),
+per_code AS (
+    SELECT iata_code, count(*) AS airports, max(elevation_ft) AS max_elevation_ft, count(DISTINCT iso_region) AS regions
+    FROM airport_codes WHERE iata_code IS NOT NULL GROUP BY iata_code
+)
+SELECT i94port AS port_code, arrivals, coalesce(airports, 0) AS airports, max_elevation_ft, coalesce(regions, 0) AS regions
+FROM per_port LEFT JOIN per_code ON per_port.i94port = per_code.iata_code
+"""

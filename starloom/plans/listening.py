@@ -171,6 +171,30 @@ def session_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> D
     ).select(F.col("__r.p").alias("p"), F.col("__r.duration_seconds").alias("duration_seconds"))
 
 
+#: Log pages that change or end a subscription.
+SUBSCRIPTION_PAGES = {"upgrades": "Submit Upgrade", "downgrades": "Submit Downgrade", "cancellations": "Cancellation Confirmation"}
+
+
+def subscription_changes(events: DataFrame) -> DataFrame:
+    """Per UTC day: upgrades, downgrades, cancellations and distinct upgrading users.
+
+    Only the three pages are read (the filter reaches the scan) and they are
+    counted with one partial aggregation per day.
+    """
+    rows = events.where(F.col("page").isin(*SUBSCRIPTION_PAGES.values()))
+    page = F.col("page")
+    return rows.groupBy(epoch_ms_to_date("ts").alias("day")).agg(
+        *[F.count_if(page == value).alias(name) for name, value in SUBSCRIPTION_PAGES.items()],
+        F.count_distinct(F.when((page == SUBSCRIPTION_PAGES["upgrades"]) & _non_empty_user(), F.col("userId"))).alias(
+            "upgrading_users"
+        ),
+    )
+
+
+def subscription_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subscription_changes(inputs.events(spark, source_dir))
+
+
 def match_rates(events: DataFrame, records: DataFrame) -> DataFrame:
     """Per day: plays, exact catalogue matches and artist-name matches.
 
@@ -281,3 +305,13 @@ GROUP BY p.day
 
 
 PLAY_MATCH_RATE_DAILY_SQL = _match_rate_sql()
+
+SUBSCRIPTION_CHANGES_DAILY_SQL = f"""
+SELECT {_PLAY_DAY} AS day,
+       count(*) FILTER (WHERE page = 'Submit Upgrade') AS upgrades,
+       count(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
+       count(*) FILTER (WHERE page = 'Cancellation Confirmation') AS cancellations,
+       count(DISTINCT CASE WHEN page = 'Submit Upgrade' AND userId <> '' THEN userId END) AS upgrading_users
+FROM listen_events WHERE page IN ('Submit Upgrade', 'Submit Downgrade', 'Cancellation Confirmation')
+GROUP BY 1
+"""
