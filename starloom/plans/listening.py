@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
-from starloom.operators.joins import skew_join
 from starloom.plans import inputs
 from starloom.sources.logs import plays, user_id_int
 
@@ -200,7 +199,8 @@ def match_rates(events: DataFrame, records: DataFrame) -> DataFrame:
 
     Plays are first counted per (day, song, artist, length), then marked by
     existence joins against the distinct catalogue keys, so neither side
-    fans out and copies never travel through the joins.
+    fans out and copies never travel through the joins.  After the count a
+    key has at most one row per day, so the joins cannot be skewed.
     """
     counted = plays(events).groupBy(epoch_ms_to_date("ts").alias("day"), "song", "artist", "length").agg(
         F.count(F.lit(1)).alias("__n")
@@ -209,7 +209,7 @@ def match_rates(events: DataFrame, records: DataFrame) -> DataFrame:
         F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
     ).distinct().withColumn("__exact", F.lit(True))
     names = records.select(F.col("artist_name").alias("artist")).distinct().withColumn("__name", F.lit(True))
-    marked = skew_join(skew_join(counted, exact, ["song", "artist", "length"], "left"), names, ["artist"], "left")
+    marked = counted.join(exact, ["song", "artist", "length"], "left").join(names, ["artist"], "left")
     per_day = marked.groupBy("day").agg(
         F.sum("__n").alias("plays"),
         F.sum(F.when(F.col("__exact"), F.col("__n")).otherwise(0)).alias("matched"),
