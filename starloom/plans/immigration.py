@@ -600,12 +600,15 @@ def default_manifest() -> list[dict]:
     return entries
 
 
-def load_manifest(spark: SparkSession, source_dir: str, store: TableStore, entries: list[dict]) -> DataFrame:
+def load_manifest(
+    spark: SparkSession, source_dir: str, store: TableStore, entries: list[dict], raise_on_failure: bool = False
+) -> DataFrame:
     """Load every manifest entry independently, then check the code tables.
 
-    An entry that fails is logged (without connection options) and leaves
-    its table's previous content; the others still load.  Returns the row
-    count of each listed table after the load.
+    An entry that fails is logged (its error type only, never connection
+    options) and leaves its table's previous content; the others still load.
+    Returns the row count of each listed table after the load; with
+    ``raise_on_failure`` a failed entry fails the run after the report is built.
     """
     failures = []
     rows_cache: dict[str, DataFrame] = {}
@@ -639,7 +642,7 @@ def load_manifest(spark: SparkSession, source_dir: str, store: TableStore, entri
     label_rows = next(iter(rows_cache.values()), None)
     if label_rows is not None:
         check_code_tables(label_rows)
-    if failures:
+    if failures and raise_on_failure:
         raise QualityError(f"manifest entries failed: {', '.join(failures)}")
     return report
 

@@ -84,3 +84,28 @@ def test_namespace_and_table_reset(spark, tmp_path):
     spark.sql("INSERT INTO users VALUES (1, 'Ann', 'Lee', 'F', 'free')")
     assert os.path.isdir(str(tmp_path / "wh" / "users"))
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_conform_schema_by_name_and_position(spark):
+    from starloom.operators.relational import conform_schema
+
+    df = spark.createDataFrame([("1", "2.5"), ("x", "3")], "a string, b string")
+    by_name = conform_schema(df, "a int, b double", by="name")
+    assert [tuple(r) for r in by_name.rows.collect()] == [(1, 2.5)]
+    assert [r.failed_columns for r in by_name.quarantine.collect()] == ["a"]
+    by_pos = conform_schema(df, "p string, q double", by="position")
+    assert sorted(map(tuple, by_pos.rows.collect())) == [("1", 2.5), ("x", 3.0)]
+
+
+def test_manifest_keeps_old_table_when_an_entry_fails(spark, tmp_path, sf001):
+    from starloom.plans import immigration
+
+    store = TableStore(spark, str(tmp_path / "model"))
+    good = [e for e in immigration.default_manifest() if e["table"] == "airport_codes"]
+    immigration.load_manifest(spark, sf001, store, good)
+    before = store.read("airport_codes").count()
+    broken = [{**good[0], "ddl": "ident string"}]  # wrong column count: the entry fails
+    report = {r.table_name: r.row_count for r in immigration.load_manifest(spark, sf001, store, broken).collect()}
+    assert report == {"airport_codes": before}
+    with pytest.raises(Exception):
+        immigration.load_manifest(spark, sf001, store, broken, raise_on_failure=True)
