@@ -91,3 +91,26 @@ def cut_lineage(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions are chosen so a partition holds about
+    ``target_partition_bytes`` of input (at least two waves of tasks); AQE then
+    coalesces small partitions and splits skewed ones at run time.  Scan
+    splits stay at 256 MB so a task's input fits comfortably in executor
+    memory.  For 100 TB on 1,000 executors of 8 cores this gives 400,000
+    shuffle partitions of about 256 MB each.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024**2),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

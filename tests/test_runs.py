@@ -109,3 +109,12 @@ def test_manifest_keeps_old_table_when_an_entry_fails(spark, tmp_path, sf001):
     assert report == {"airport_codes": before}
     with pytest.raises(Exception):
         immigration.load_manifest(spark, sf001, store, broken, raise_on_failure=True)
+
+
+def test_recommended_conf_scales_with_input():
+    from starloom.session import recommended_conf
+
+    big = recommended_conf(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = recommended_conf(10 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
