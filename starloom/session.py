@@ -100,8 +100,8 @@ def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes:
     ``target_partition_bytes`` of input (at least two waves of tasks); AQE then
     coalesces small partitions and splits skewed ones at run time.  Scan
     splits stay at 256 MB so a task's input fits comfortably in executor
-    memory.  For 100 TB on 1,000 executors of 8 cores this gives 400,000
-    shuffle partitions of about 256 MB each.
+    memory.  For 100 TB on 1,000 executors of 8 cores this gives 409,600
+    shuffle partitions (about 410,000) of 256 MB each.
     """
     partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
