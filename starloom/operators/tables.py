@@ -16,7 +16,6 @@ supersedes, so a daily or monthly rerun replaces exactly its own slices.
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 from dataclasses import dataclass
@@ -235,8 +234,3 @@ def table_store(spark: SparkSession, root: str | None = None, name: str = "table
 
         root = new_run_dir(spark, name)
     return TableStore(spark, root)
-
-
-def ensure_dir_parent(path: str) -> None:
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
