@@ -175,12 +175,12 @@ def event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_csv_consolidation(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
     """Write all kept events as one fully quoted CSV; return the file read back.
 
-    The parse runs in parallel; a global sort by file position then feeds one
-    writer, since the output is a single file.
+    The parse runs in parallel over the input; one shuffle then gathers the
+    rows for the single writer the one-file output needs, which only writes.
     """
     path = target_path or new_run_dir(spark, "event-csv") + "/events.csv"
-    rows = consolidate(event_lines(spark, source_dir)).orderBy("path", "line_no").select(*CONSOLIDATED_COLUMNS)
-    write_csv_quoted(rows, path, single_file=True)
+    rows = consolidate(event_lines(spark, source_dir)).select(*CONSOLIDATED_COLUMNS).repartition(1)
+    write_csv_quoted(rows, path, single_file=False)
     return read_csv_quoted(spark, path, CONSOLIDATED_COLUMNS)
 
 
