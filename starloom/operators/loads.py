@@ -142,3 +142,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", pro
         .option("truncate", True)
         .jdbc(url, table, properties=properties or {})
     )
+
+
+def write_bucketed(
+    df: DataFrame, table: str, bucket_by: list[str], sort_by: list[str], buckets: int, path: str, mode: str = "overwrite"
+) -> DataFrame:
+    """Save a keyed table bucketed and sorted on its key, registered in the catalog.
+
+    Reading it back as a table lets Spark join or aggregate on the bucket key
+    without a shuffle, and a filter on the key reads one bucket.
+    """
+    (
+        df.write.mode(mode)
+        .option("path", path)
+        .bucketBy(buckets, *bucket_by)
+        .sortBy(*sort_by)
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)

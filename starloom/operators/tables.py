@@ -213,6 +213,15 @@ class TableStore:
         """Replace the rows of the listed slice values with ``df``; others stay."""
         return self.write(name, df, "replace_slices", partition_by or [slice_column], slice_column, list(slices))
 
+    def compact(self, name: str, partition_by: list[str] | None = None) -> str:
+        """Rewrite the table's live contents as one segment.
+
+        Appends and slice replacements accumulate segments; compacting keeps
+        reads to one scan.  Readers see the old or the new segments, never a
+        mix, since the rewrite is published like any replace.
+        """
+        return self.replace(name, self.read(name), partition_by)
+
     def tables(self) -> list[str]:
         """Names of the tables with published data."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(

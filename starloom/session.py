@@ -24,7 +24,9 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starloom", extra_conf: dict | None = None
+) -> SparkSession:
     """A session for local runs and tests; clusters pass their own settings."""
     builder = (
         SparkSession.builder.master(master)
@@ -33,7 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in REQUIRED_CONF.items():
+    for key, value in {**REQUIRED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

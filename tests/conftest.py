@@ -8,9 +8,14 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
+    import tempfile
+
     from starloom.session import build_session
 
-    return build_session("local[4]", shuffle_partitions=8, app="starloom-tests")
+    warehouse = tempfile.mkdtemp(prefix="starloom-warehouse-")
+    return build_session(
+        "local[4]", shuffle_partitions=8, app="starloom-tests", extra_conf={"spark.sql.warehouse.dir": warehouse}
+    )
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Merges, skew-safe joins, dense numbering, the table store and quality checks."""
 
+import glob
 import random
 
 import pytest
@@ -132,7 +133,7 @@ def test_quoted_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
     path = str(tmp_path / "out.csv")
     write_csv_quoted(df, path)
-    text = "".join(open(f).read() for f in __import__("glob").glob(path + "/*.csv"))
+    text = "".join(open(f).read() for f in glob.glob(path + "/*.csv"))
     assert text.splitlines()[0] == '"c1","c2","c3"'
     assert sorted(map(tuple, read_csv_quoted(spark, path, ["c1", "c2", "c3"]).collect())) == sorted(rows)
 
@@ -170,3 +171,28 @@ def test_profile_counts_nan_as_present(spark):
     rows = {r.column_name: r for r in profile_columns(df).collect()}
     assert (rows["d"].position, rows["d"].data_type, rows["d"].non_null, rows["d"].nulls) == (1, "double", 1, 1)
     assert (rows["s"].non_null, rows["s"].nulls) == (1, 1)
+
+
+def test_compaction_keeps_contents(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    for i in range(3):
+        store.append("t", spark.createDataFrame([(i,)], "v int"))
+    store.compact("t")
+    assert len(store.live_segments("t")) == 1
+    assert sorted(r.v for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_bucketed_keyed_table_aggregates_without_a_shuffle(spark, tmp_path):
+    import contextlib
+    import io
+
+    from starloom.operators.loads import write_bucketed
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int")
+    table = write_bucketed(df, "keyed_probe", ["k"], ["k", "v"], 4, str(tmp_path / "keyed"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        table.groupBy("k").count().explain()
+    assert "Exchange hashpartitioning" not in buf.getvalue()
+    assert table.count() == 100
+    spark.sql("DROP TABLE keyed_probe")
