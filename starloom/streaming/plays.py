@@ -58,6 +58,8 @@ LOG_SCHEMA = T.StructType(
 
 #: How far behind the newest event a row may be and still count.
 LATENESS = "3 days"
+#: Segments of per-batch updates kept before they are folded into one.
+COMPACT_AFTER_SEGMENTS = 64
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -114,6 +116,8 @@ def hourly_play_counts(
         .start()
     )
     query.awaitTermination()
+    if store.exists(table) and len(store.live_segments(table)) > COMPACT_AFTER_SEGMENTS:
+        store.replace(table, latest_counts(store, table).withColumn("batch_id", F.lit(0).cast("bigint")))
     return latest_counts(store, table)
 
 
