@@ -184,17 +184,24 @@ def event_csv_consolidation(spark: SparkSession, source_dir: str, target_path: s
     return read_csv_quoted(spark, path, CONSOLIDATED_COLUMNS)
 
 
-def _keyed_job(name: str):
-    def job(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-        store = table_store(spark, target_dir, "keyed")
-        return write_keyed(store, name, consolidate(event_lines(spark, source_dir)))
+def _write_table(spark: SparkSession, source_dir: str, name: str, target_dir: str | None) -> DataFrame:
+    store = table_store(spark, target_dir, "keyed")
+    return write_keyed(store, name, consolidate(event_lines(spark, source_dir)))
 
-    return job
 
+def session_items_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Plays keyed by (session_id, item_in_session), grouped by session, last row per key."""
+    return _write_table(spark, source_dir, "session_items", target_dir)
 
-session_items_table = _keyed_job("session_items")
-user_sessions_table = _keyed_job("user_sessions")
-song_listeners_table = _keyed_job("song_listeners")
+
+def user_sessions_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Plays keyed by (user_id, session_id, item_in_session), grouped by user session in play order."""
+    return _write_table(spark, source_dir, "user_sessions", target_dir)
+
+
+def song_listeners_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Listeners keyed by (song_title, user_id), grouped by title, ordered by user id."""
+    return _write_table(spark, source_dir, "song_listeners", target_dir)
 
 
 def session_item_lookup(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
