@@ -16,11 +16,10 @@ from starloom.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
 from starloom.plans import inputs
 from starloom.sources.logs import plays, user_id_int
 
-#: Relative standard error of the distinct-user sketches.  The reports
-#: promise a worst-case error (2% per day, 5% per song); these settings keep
-#: the promise at four to five standard errors.
+#: Relative standard error of the daily distinct-user sketch.  The report
+#: promises a worst-case error of 2% per day; this keeps it at four standard
+#: errors (few groups, large counts: where a sketch pays off).
 DAILY_USERS_RSD = 0.005
-SONG_LISTENERS_RSD = 0.01
 #: Accuracy of percentile sketches: rank error at most 1/accuracy of n.
 PERCENTILE_ACCURACY = 10_000
 #: Width of the time buckets that split a user's plays for ordered scans.
@@ -55,10 +54,19 @@ def daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def song_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners per played (song, artist), within the promised 5%.
+
+    A per-group sketch costs about 12 KB per song at this accuracy whatever
+    the song's audience, so millions of songs would hold gigabytes of
+    sketches in every task.  Counting the distinct (song, artist, user) pairs
+    first, with map-side de-duplication, and then counting per song is exact
+    (so within any error bound) and shuffles one small row per listening pair.
+    """
     p = plays(inputs.events(spark, source_dir)).where(_non_empty_user())
-    return p.groupBy("song", "artist").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("userId", SONG_LISTENERS_RSD).cast("double").alias("listeners_estimate"),
+    per_listener = p.groupBy("song", "artist", "userId").agg(F.count(F.lit(1)).alias("__plays"))
+    return per_listener.groupBy("song", "artist").agg(
+        F.sum("__plays").cast("bigint").alias("plays"),
+        F.count(F.lit(1)).cast("double").alias("listeners_estimate"),
     )
 
 
