@@ -67,7 +67,10 @@ class TableStore:
 
     def _log(self, name: str) -> list[Segment]:
         if name not in self._known:
-            self._known[name] = self._read_log(name)
+            found = self._read_log(name)
+            if not found:
+                return []  # not cached: another job may create the table later
+            self._known[name] = found
         return list(self._known[name])
 
     def _read_log(self, name: str) -> list[Segment]:

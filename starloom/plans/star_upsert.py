@@ -154,27 +154,55 @@ def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, sta
 # -- pure table builds over a source folder -------------------------------
 
 
-def upsert_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return merge_songs(None, inputs.first_song_records(spark, source_dir).rows)
+def _stored(store: TableStore, name: str) -> DataFrame | None:
+    return store.read(name) if store.exists(name) else None
 
 
-def upsert_artists(spark: SparkSession, source_dir: str) -> DataFrame:
-    return merge_artists(None, inputs.first_song_records(spark, source_dir).rows)
+def upsert_songs(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Insert-if-absent the first song records into the stored songs table; return the table."""
+    store = table_store(spark, target_dir, "upsert-star")
+    store.replace("songs", merge_songs(_stored(store, "songs"), inputs.first_song_records(spark, source_dir).rows))
+    return store.read("songs")
+
+
+def upsert_artists(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge artists by id into the stored table, updating location and coordinates."""
+    store = table_store(spark, target_dir, "upsert-star")
+    store.replace("artists", merge_artists(_stored(store, "artists"), inputs.first_song_records(spark, source_dir).rows))
+    return store.read("artists")
 
 
-def upsert_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_users(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge users by id into the stored table, updating the level."""
+    store = table_store(spark, target_dir, "upsert-star")
     events = inputs.events(spark, source_dir)
     validate_plays(events)
-    return merge_users(None, events)
+    store.replace("users", merge_users(_stored(store, "users"), events))
+    return store.read("users")
+
 
+def upsert_time(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Insert-if-absent the play timestamps into the stored time table."""
+    store = table_store(spark, target_dir, "upsert-star")
+    store.replace("time", merge_time(_stored(store, "time"), inputs.events(spark, source_dir)))
+    return store.read("time")
 
-def upsert_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return merge_time(None, inputs.events(spark, source_dir))
 
+def upsert_songplays(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Append every play to the stored fact, ids above its maximum; return the appended rows.
 
-def upsert_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
+    Song and artist ids are looked up in the stored songs and artists, which
+    are merged from the song files first.
+    """
+    store = table_store(spark, target_dir, "upsert-star")
     records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
-    return songplays_batch(inputs.events(spark, source_dir), merge_songs(None, records), merge_artists(None, records))
+    store.replace("songs", merge_songs(_stored(store, "songs"), records))
+    store.replace("artists", merge_artists(_stored(store, "artists"), records))
+    start = 1
+    if store.exists("songplays"):
+        start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
+    batch = songplays_batch(inputs.events(spark, source_dir), store.read("songs"), store.read("artists"), start)
+    return spark.read.parquet(store.append("songplays", batch)).select(*SONGPLAY_COLUMNS)
 
 
 def top_songs_by_plays(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

@@ -40,9 +40,15 @@ def test_reports_read_only_the_columns_they_need(spark, sf001):
     "job",
     [
         star_warehouse.warehouse_songplays,
-        star_daily.daily_songplays,
+        lambda spark, d: star_daily.songplays_from(
+            star_daily.stage_events(inputs.events(spark, d))[0], star_daily.stage_songs(inputs.song_records(spark, d).rows)[0]
+        ),
         lambda spark, d: star_lake.songplays_from(inputs.events(spark, d), inputs.song_records(spark, d).rows),
-        star_upsert.upsert_songplays,
+        lambda spark, d: star_upsert.songplays_batch(
+            inputs.events(spark, d),
+            star_upsert.merge_songs(None, inputs.first_song_records(spark, d).rows),
+            star_upsert.merge_artists(None, inputs.first_song_records(spark, d).rows),
+        ),
         listening.play_match_rate_daily,
         immigration.decode_arrivals,
         immigration.arrivals_orphan_codes,
