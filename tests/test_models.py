@@ -146,3 +146,24 @@ def test_hourly_stream_counts(spark, tmp_path):
     got = {r.window_start: (r.plays, r.paid_plays) for r in streams.hourly_play_counts(spark, landing, store, str(tmp_path / "chk")).collect()}
     assert got == {dt.datetime(2025, 3, 1, 0, 0): (6, 3), dt.datetime(2025, 3, 1, 1, 0): (3, 1)}
     assert os.path.isdir(str(tmp_path / "chk"))
+
+
+def test_hourly_stream_restart_gives_the_same_counts(spark, tmp_path):
+    days = [f"log_data/2025/03/2025-03-0{d}-events.json" for d in (1, 2)]
+    rows = [
+        dict(ts=1740787200000 + i * 86_400_000 + k * 900_000, page="NextSong", userId="1",
+             level=("paid" if k % 3 == 0 else "free"), sessionId=i, itemInSession=k, src_file=day)
+        for i, day in enumerate(days)
+        for k in range(6)
+    ]
+    events = log_rows(spark, rows)
+    once_landing, twice_landing = str(tmp_path / "once"), str(tmp_path / "twice")
+    _land(spark, events, once_landing, days)
+    once = streams.hourly_play_counts(spark, once_landing, TableStore(spark, str(tmp_path / "s1")), str(tmp_path / "c1"))
+    store = TableStore(spark, str(tmp_path / "s2"))
+    _land(spark, events, twice_landing, days[:1])
+    streams.hourly_play_counts(spark, twice_landing, store, str(tmp_path / "c2"))
+    _land(spark, events, twice_landing, days[1:])
+    twice = streams.hourly_play_counts(spark, twice_landing, store, str(tmp_path / "c2"))
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    assert sum(r.plays for r in once.collect()) == 12
