@@ -111,8 +111,12 @@ def code_rows(spark: SparkSession, source_dir: str, path: str | None = CURRENT_L
 
 
 def lookup_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five code tables as lookups: first label per code, broadcast after a size check."""
-    rows = code_rows(spark, source_dir).cache()
+    """The five code tables as lookups: first label per code, broadcast after a size check.
+
+    The label program is a few small files, so each lookup re-parses it
+    rather than pinning a cached copy in the session.
+    """
+    rows = code_rows(spark, source_dir)
     return {t: broadcast_if_small(code_table(rows, t, first_only=True)) for _, t in CODE_TABLE_MARKERS}
 
 
@@ -640,8 +644,12 @@ def load_manifest(
         counts.append((table, n))
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     label_rows = next(iter(rows_cache.values()), None)
-    if label_rows is not None:
-        check_code_tables(label_rows)
+    try:
+        if label_rows is not None:
+            check_code_tables(label_rows)
+    finally:
+        for cached in rows_cache.values():
+            cached.unpersist()
     if failures and raise_on_failure:
         raise QualityError(f"manifest entries failed: {', '.join(failures)}")
     return report
