@@ -151,7 +151,7 @@ def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, sta
     )
 
 
-# -- pure table builds over a source folder -------------------------------
+# -- table jobs over a source folder --------------------------------------
 
 
 def _stored(store: TableStore, name: str) -> DataFrame | None:
@@ -238,17 +238,13 @@ def load_upsert_star(spark: SparkSession, source_dir: str, store: TableStore) ->
     events = inputs.events(spark, source_dir)
     validate_plays(events)
     validate_songs(records)
-
-    def stored(name):
-        return store.read(name) if store.exists(name) else None
-
-    songs = merge_songs(stored("songs"), records)
-    artists = merge_artists(stored("artists"), records)
+    songs = merge_songs(_stored(store, "songs"), records)
+    artists = merge_artists(_stored(store, "artists"), records)
     store.replace("songs", songs)
     store.replace("artists", artists)
     songs, artists = store.read("songs"), store.read("artists")
-    store.replace("users", merge_users(stored("users"), events))
-    store.replace("time", merge_time(stored("time"), events))
+    store.replace("users", merge_users(_stored(store, "users"), events))
+    store.replace("time", merge_time(_stored(store, "time"), events))
     start = 1
     if store.exists("songplays"):
         start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
