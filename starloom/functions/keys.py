@@ -27,6 +27,7 @@ def identity_key(
     bucket: Column,
     start: int | Column = 1,
     name: str = "id",
+    weight: str | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the total order ``order``.
 
@@ -35,16 +36,21 @@ def identity_key(
     the minute of the event time), and each bucket is shifted by the row
     count of all earlier buckets.  Only the per-bucket counts, one row per
     bucket, are ordered globally.
+
+    With ``weight`` (a column of positive counts) each row stands for that
+    many identical rows and receives the first id of a block of that size,
+    so copies are numbered without being sorted one by one.
     """
-    tagged = df.withColumn("__bucket", bucket)
-    within = Window.partitionBy("__bucket").orderBy(*order)
-    numbered = tagged.withColumn("__rn", F.row_number().over(within))
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    w = F.col(weight) if weight else F.lit(1)
+    tagged = df.withColumn("__bucket", bucket).withColumn("__w", w.cast("bigint"))
+    within = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = tagged.withColumn("__upto", F.sum("__w").over(within))
+    counts = tagged.groupBy("__bucket").agg(F.sum("__w").alias("__n"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         numbered.join(offsets, "__bucket")
-        .withColumn(name, (F.col("__offset") + F.col("__rn") - 1 + start_col).cast("bigint"))
-        .drop("__bucket", "__rn", "__offset")
+        .withColumn(name, (F.col("__offset") + F.col("__upto") - F.col("__w") + start_col).cast("bigint"))
+        .drop("__bucket", "__w", "__upto", "__offset")
     )

@@ -128,18 +128,23 @@ def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
 def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int = 1) -> DataFrame:
     """Every play, numbered from ``start_id`` in play order, with looked-up ids.
 
-    Rows are numbered inside one-minute buckets of ``ts`` plus the counts of
-    earlier buckets, so numbering is parallel and exact.  Identical rows are
-    interchangeable; the remaining columns break ties deterministically.
+    Identical log rows are first folded into one row with a count, so a
+    large group of copies neither lands in one join task nor is sorted row
+    by row; each distinct row gets a block of consecutive ids and is expanded
+    back into its copies at the end.  Rows are numbered inside one-minute
+    buckets of ``ts`` plus the counts of earlier buckets, so numbering is
+    parallel and exact.  Remaining columns break ties deterministically.
     """
-    rows = plays(events).select(
-        "ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "song", "artist", "length"
-    )
+    cols = ["ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "song", "artist", "length"]
+    rows = plays(events).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     matched = lookup_first(rows, song_lookup(songs, artists), ["song", "artist", "length"], "song_id", ["artist_id"])
-    order = [F.col(c) for c in PLAY_ORDER] + [F.col(c) for c in ("userId", "level", "location", "userAgent", "song", "artist", "length", "song_id")]
-    numbered = identity_key(matched, order, F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "songplay_id")
-    return numbered.select(
-        "songplay_id",
+    order = [F.col(c) for c in cols] + [F.col("song_id")]
+    numbered = identity_key(
+        matched, order, F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "__first_id", weight="__copies"
+    )
+    expanded = numbered.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    return expanded.select(
+        (F.col("__first_id") + F.col("__k")).alias("songplay_id"),
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id_int("userId").alias("user_id"),
         "level",

@@ -196,3 +196,11 @@ def test_bucketed_keyed_table_aggregates_without_a_shuffle(spark, tmp_path):
     assert "Exchange hashpartitioning" not in buf.getvalue()
     assert table.count() == 100
     spark.sql("DROP TABLE keyed_probe")
+
+
+def test_weighted_identity_key_numbers_copies_as_blocks(spark):
+    rows = [(5, "a", 3), (1, "b", 1), (5, "c", 2), (90_000, "d", 4)]
+    df = spark.createDataFrame(rows, "ts long, v string, n long")
+    numbered = identity_key(df, [F.col("ts"), F.col("v")], F.floor(F.col("ts") / 60_000), 10, "first", weight="n")
+    got = {r.v: r.first for r in numbered.collect()}
+    assert got == {"b": 10, "a": 11, "c": 14, "d": 16}
