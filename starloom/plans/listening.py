@@ -101,15 +101,21 @@ def artist_play_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def level_runs(events: DataFrame, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFrame:
     """Maximal runs of consecutive plays of one user at one level.
 
-    Step 1 finds runs inside (user, time bucket) groups with a window; step 2
+    Copies of a play are folded into one row with a count first.  Step 1
+    finds runs inside (user, time bucket) groups with a window; step 2
     merges a bucket's first run into the previous bucket's last run when the
     level did not change, over the (much smaller) table of bucket runs.
     """
-    rows = plays(events).where(_non_empty_user()).select(
-        user_id_int("userId").alias("user_id"),
-        "level",
-        F.struct(F.col("ts"), F.col("sessionId"), F.col("itemInSession")).alias("pos"),
-        F.floor(F.col("ts") / bucket_ms).alias("bucket"),
+    rows = (
+        plays(events)
+        .where(_non_empty_user())
+        .groupBy(
+            user_id_int("userId").alias("user_id"),
+            "level",
+            F.struct(F.col("ts"), F.col("sessionId"), F.col("itemInSession")).alias("pos"),
+            F.floor(F.col("ts") / bucket_ms).alias("bucket"),
+        )
+        .agg(F.count(F.lit(1)).alias("__copies"))
     )
     w = Window.partitionBy("user_id", "bucket").orderBy("pos")
     changed = (~F.col("level").eqNullSafe(F.lag("level").over(w))).cast("int")
@@ -117,7 +123,7 @@ def level_runs(events: DataFrame, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFra
         "__run", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     bucket_runs = local.groupBy("user_id", "bucket", "__run").agg(
-        F.first("level").alias("level"), F.min("pos").alias("start"), F.count(F.lit(1)).alias("plays")
+        F.first("level").alias("level"), F.min("pos").alias("start"), F.sum("__copies").alias("plays")
     )
     w2 = Window.partitionBy("user_id").orderBy("start")
     flag = F.coalesce((~F.col("level").eqNullSafe(F.lag("level").over(w2))).cast("int"), F.lit(1))
