@@ -124,7 +124,9 @@ def skew_join(
     return joined
 
 
-def lookup_first(facts: DataFrame, dim: DataFrame, on: list[str], pick: str, carry: list[str]) -> DataFrame:
+def lookup_first(
+    facts: DataFrame, dim: DataFrame, on: list[str], pick: str, carry: list[str], detect_on: DataFrame | None = None
+) -> DataFrame:
     """Left-join at most one ``dim`` row per fact: the one with the smallest ``pick``.
 
     The dimension is first reduced to one row per key with ``min_by`` (a
@@ -135,4 +137,4 @@ def lookup_first(facts: DataFrame, dim: DataFrame, on: list[str], pick: str, car
         F.min(pick).alias(pick),
         *[F.min_by(F.col(c), F.col(pick)).alias(c) for c in carry if c != pick],
     )
-    return skew_join(facts, one, on, "left")
+    return skew_join(facts, one, on, "left", detect_on=detect_on)

@@ -137,7 +137,10 @@ def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, sta
     """
     cols = ["ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "song", "artist", "length"]
     rows = plays(events).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    matched = lookup_first(rows, song_lookup(songs, artists), ["song", "artist", "length"], "song_id", ["artist_id"])
+    keys = ["song", "artist", "length"]
+    matched = lookup_first(
+        rows, song_lookup(songs, artists), keys, "song_id", ["artist_id"], detect_on=plays(events).select(*keys)
+    )
     order = [F.col(c) for c in cols] + [F.col("song_id")]
     numbered = identity_key(
         matched, order, F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "__first_id", weight="__copies"
