@@ -133,8 +133,12 @@ def lookup_first(
     partial aggregation, so no key is gathered in one task), which keeps the
     fact row count unchanged by construction.
     """
-    one = dim.groupBy(*on).agg(
+    return skew_join(facts, first_per_key(dim, on, pick, carry), on, "left", detect_on=detect_on)
+
+
+def first_per_key(dim: DataFrame, on: list[str], pick: str, carry: list[str]) -> DataFrame:
+    """One row per key: the smallest ``pick`` and the ``carry`` columns of that row."""
+    return dim.groupBy(*on).agg(
         F.min(pick).alias(pick),
         *[F.min_by(F.col(c), F.col(pick)).alias(c) for c in carry if c != pick],
     )
-    return skew_join(facts, one, on, "left", detect_on=detect_on)

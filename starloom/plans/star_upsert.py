@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import identity_key
 from starloom.functions.time import epoch_ms_to_timestamp, time_dimension_columns
-from starloom.operators.joins import lookup_first
+from starloom.operators.joins import first_per_key, lookup_first
 from starloom.operators.loads import insert_ignore, upsert_columns
 from starloom.operators.quality import QualityError
 from starloom.operators.tables import TableStore, table_store
@@ -216,14 +216,18 @@ def upsert_songplays(spark: SparkSession, source_dir: str, target_dir: str | Non
 def top_songs_by_plays(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k most played catalogue songs under the upsert lookup rules.
 
-    Counting is a partial aggregation; the ranking is a top-k, which Spark
-    evaluates per partition before merging, so no task sees all songs.
+    Plays are counted per lookup key (title, artist, length) before they meet
+    the catalogue, so the join sees one row per distinct key and a hot song
+    is one row; the ranking is a top-k, evaluated per partition before
+    merging.
     """
     records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
     songs = merge_songs(None, records)
     artists = merge_artists(None, records)
-    fact = songplays_batch(inputs.events(spark, source_dir), songs, artists)
-    counts = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    keys = ["song", "artist", "length"]
+    per_key = plays(inputs.events(spark, source_dir)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__plays"))
+    lookup = first_per_key(song_lookup(songs, artists), keys, "song_id", ["artist_id"])
+    counts = per_key.join(lookup, keys).groupBy("song_id").agg(F.sum("__plays").cast("bigint").alias("plays"))
     top = counts.orderBy(F.desc("plays"), F.asc("song_id")).limit(k)
     # The window runs over the k surviving rows only.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("plays"), F.asc("song_id"))).cast("int"))
