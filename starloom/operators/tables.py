@@ -226,16 +226,20 @@ class TableStore:
         return self.replace(name, self.read(name), partition_by)
 
     def tables(self) -> list[str]:
-        """Names of the tables with published data."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-            "pathGlobFilter", "*.json"
-        ).load(self.root).select("path")
-        names = set()
-        for (p,) in listing.collect():
-            rel = p.split(self.root.split(":")[-1], 1)[-1].lstrip("/")
-            part = rel.split("/")
-            if len(part) > 2 and part[1] == "_log":
-                names.add(part[0])
+        """Names of the tables with published data, from their log entries."""
+        try:
+            entries = (
+                self.spark.read.schema(_LOG_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.root}/*/_log")
+                .select("segment")
+                .collect()
+            )
+        except Exception as err:  # an empty store has no log folders
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        names = {r["segment"].rsplit("/seg-", 1)[0].rsplit("/", 1)[-1] for r in entries}
         return sorted(n for n in names if self.exists(n))
 
 

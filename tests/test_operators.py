@@ -204,3 +204,11 @@ def test_weighted_identity_key_numbers_copies_as_blocks(spark):
     numbered = identity_key(df, [F.col("ts"), F.col("v")], F.floor(F.col("ts") / 60_000), 10, "first", weight="n")
     got = {r.v: r.first for r in numbered.collect()}
     assert got == {"b": 10, "a": 11, "c": 14, "d": 16}
+
+
+def test_store_lists_its_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.tables() == []
+    store.replace("b", spark.createDataFrame([(1,)], "v int"))
+    store.append("a", spark.createDataFrame([(1,)], "v int"))
+    assert store.tables() == ["a", "b"]
