@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 DEFAULT_HOT_SHARE = 0.02
 #: Row bound for sides that may be broadcast after counting.
 DEFAULT_BROADCAST_ROWS = 200_000
+#: Most rows of the other side copied for one hot key across all its salt buckets.
+COPY_BUDGET_ROWS = 50_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -60,17 +62,35 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -
     return [r for r in rows if r["__rows"] is not None and r["__rows"] >= threshold], total
 
 
-def _salt_table(spark, df: DataFrame, keys: list[str], rows: list, total: int, buckets: int) -> DataFrame:
+def _salt_table(
+    spark, df: DataFrame, keys: list[str], rows: list, total: int, buckets: int, other_rows: dict | None = None
+) -> DataFrame:
+    """Salt buckets per hot key: proportional to its share of the probe side.
+
+    Each bucket receives a copy of the key's rows from the other side, so the
+    bucket count is also capped to keep those copies within
+    ``COPY_BUDGET_ROWS`` per key.
+    """
     fields = [f for f in df.schema.fields if f.name in keys]
     fields = sorted(fields, key=lambda f: keys.index(f.name))
     schema = T.StructType([*fields, T.StructField("__salts", T.IntegerType())])
     data = []
     for r in rows:
+        key = tuple(r[k] for k in keys)
         salts = max(2, min(buckets * 4, int(math.ceil(r["__rows"] / total * buckets)) + 1))
-        data.append(tuple(r[k] for k in keys) + (salts,))
+        copies = (other_rows or {}).get(key, 0)
+        if copies:
+            salts = max(2, min(salts, COPY_BUDGET_ROWS // copies))
+        data.append(key + (salts,))
     return spark.createDataFrame(data, schema)
 
 
+def _other_side_counts(right: DataFrame, on: list[str], hot: DataFrame) -> dict:
+    """Rows of ``right`` per hot key (at most one row per hot key comes back)."""
+    counts = right.join(hot.select(*on), on, "left_semi").groupBy(*on).agg(F.count(F.lit(1)).alias("__n")).collect()
+    return {tuple(r[k] for k in on): r["__n"] for r in counts}
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -100,7 +120,9 @@ def skew_join(
         joined = probe.join(right, on, how)
     else:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.broadcast(_salt_table(spark, left, on, rows, total, buckets))
+        unbounded = F.broadcast(_salt_table(spark, left, on, rows, total, buckets))
+        other = _other_side_counts(right, on, unbounded)
+        salts = F.broadcast(_salt_table(spark, left, on, rows, total, buckets, other))
         content = [c for c in probe.columns if c != "__copies"]
         salted_left = probe.join(salts, on, "left").withColumn(
             "__salt",

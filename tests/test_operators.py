@@ -212,3 +212,15 @@ def test_store_lists_its_tables(spark, tmp_path):
     store.replace("b", spark.createDataFrame([(1,)], "v int"))
     store.append("a", spark.createDataFrame([(1,)], "v int"))
     assert store.tables() == ["a", "b"]
+
+
+def test_salts_are_capped_by_the_copies_of_the_other_side(spark, monkeypatch):
+    from pyspark.sql import types as T
+
+    monkeypatch.setattr(joins, "COPY_BUDGET_ROWS", 10)
+    left = spark.createDataFrame([("hot",)], "key string")
+    table = joins._salt_table(spark, left, ["key"], [{"key": "hot", "__rows": 90}], 100, 100, {("hot",): 4})
+    assert table.first()["__salts"] == 2
+    table = joins._salt_table(spark, left, ["key"], [{"key": "hot", "__rows": 90}], 100, 100, {})
+    assert table.first()["__salts"] == 91
+    assert isinstance(table.schema["__salts"].dataType, T.IntegerType)
