@@ -64,3 +64,23 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001, job):
 def test_code_tables_are_broadcast(spark, sf001):
     plan = plan_text(immigration.decode_arrivals(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_hot_artists_are_salted_in_the_lake_fact(spark, sf001):
+    fact = star_lake.songplays_from(inputs.events(spark, sf001), inputs.song_records(spark, sf001).rows)
+    plan = plan_text(fact)
+    assert "__salt" in plan and "xxhash64" in plan
+
+
+def test_broadcast_only_below_the_checked_bound(spark):
+    from starloom.operators.joins import broadcast_if_small
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only an explicit hint can broadcast
+    try:
+        hinted = plan_text(spark.range(100).join(broadcast_if_small(spark.range(10), 50), "id"))
+        unhinted = plan_text(spark.range(100).join(broadcast_if_small(spark.range(1000), 50), "id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
