@@ -99,6 +99,7 @@ def skew_join(
     hot_share: float = DEFAULT_HOT_SHARE,
     collapse_copies: bool = False,
     detect_on: DataFrame | None = None,
+    bound_copies: bool = False,
 ) -> DataFrame:
     """Equi-join ``left`` (the large, possibly skewed side) to ``right`` on ``on``.
 
@@ -108,6 +109,11 @@ def skew_join(
     Hot keys are counted on ``detect_on`` when given: a cheaper frame with the
     same key distribution, such as the raw key columns before a
     de-duplication, so detection reads only the key columns of the scan.
+
+    ``bound_copies`` counts the other side's rows of each hot key (one more
+    pass over that side) and caps the salt buckets so the copies stay within
+    a budget; use it where the other side fans out (many rows per key), not
+    for lookups with a few rows per key.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
@@ -120,9 +126,10 @@ def skew_join(
         joined = probe.join(right, on, how)
     else:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        unbounded = F.broadcast(_salt_table(spark, left, on, rows, total, buckets))
-        other = _other_side_counts(right, on, unbounded)
-        salts = F.broadcast(_salt_table(spark, left, on, rows, total, buckets, other))
+        salts = F.broadcast(_salt_table(spark, left, on, rows, total, buckets))
+        if bound_copies:
+            other = _other_side_counts(right, on, salts)
+            salts = F.broadcast(_salt_table(spark, left, on, rows, total, buckets, other))
         content = [c for c in probe.columns if c != "__copies"]
         salted_left = probe.join(salts, on, "left").withColumn(
             "__salt",

@@ -78,8 +78,8 @@ def test_skew_join_equals_plain_join(spark):
     right = spark.createDataFrame(right_rows, "key string, payload string")
     for how in ("inner", "left"):
         expected = sorted(map(tuple, left.join(right, ["key"], how).collect()), key=repr)
-        for collapse in (False, True):
-            got = joins.skew_join(left, right, ["key"], how, hot_share=0.05, collapse_copies=collapse)
+        for collapse, bound in ((False, False), (True, False), (False, True)):
+            got = joins.skew_join(left, right, ["key"], how, hot_share=0.05, collapse_copies=collapse, bound_copies=bound)
             assert sorted(map(tuple, got.select("key", "val", "payload").collect()), key=repr) == expected
 
 
