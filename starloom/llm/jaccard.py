@@ -28,12 +28,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import component_labels
 from starloom.llm.hashing import hash_words, mix, shingle_hashes
 from starloom.llm.staging import stage
+from starloom.operators.joins import broadcast_if_small
 
 EXPECTED_MATCHES = 16
 #: Fragments in which the common n-grams of a pair are counted.
@@ -168,9 +169,10 @@ def _fragments_of(texts: DataFrame, n_words: int) -> DataFrame:
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b, n_a, n_b) of nodes whose sets reach the threshold."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    keys = nodes.join(wanted, "node").select("node", F.col("doc_id").alias("id"), "text_key")
+    keys = stage(nodes.join(wanted, "node").select("node", F.col("doc_id").alias("id"), "text_key"), "keys")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    texts = keyed.join(keys, (keyed.text_key == keys.text_key) & keyed.doc_id.eqNullSafe(keys.id)).select("node", "text")
+    # While the candidates are few, no text needs to be shuffled.
+    texts = keyed.join(broadcast_if_small(keys), (keyed.text_key == keys.text_key) & keyed.doc_id.eqNullSafe(keys.id)).select("node", "text")
     sets = stage(_fragments_of(texts, n_words).dropDuplicates(["node", "fragment"]), "fragments")
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
@@ -197,49 +199,39 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n_shingles").alias("n"))
         .select("node", "n", "first.*")
     )
-    signed = described.filter("size(signatures) > 0").groupBy("node").agg(
-        F.any_value("n_shingles").alias("n"),
-        F.any_value("parity").alias("parity"),
-        F.any_value("signatures").alias("signatures"),
-    )
-    signed = signed.select("node", "n", "parity", F.explode("signatures").alias("signature"))
+    signed = described.filter("size(signatures) > 0").groupBy("node").agg(F.any_value("signatures").alias("signatures"))
     # The pivot of a group is its smallest node; a lone signature links nothing.
-    pivots = signed.groupBy("signature").agg(
-        F.min(F.struct("node", "n", "parity")).alias("pivot"), F.count("*").alias("members")
+    group = Window.partitionBy("signature")
+    groups = (
+        signed.select(F.explode("signatures").alias("signature"), "node")
+        .withColumns({"pivot": F.min("node").over(group), "last": F.max("node").over(group)})
+        .filter("pivot != last")
+        .drop("last")
     )
-    pivots = pivots.filter("members > 1").select("signature", "pivot")
-    groups = stage(signed.join(pivots, "signature"), "groups")
-    stars = (
-        groups.select(
-            F.col("pivot.node").alias("a"),
-            F.col("node").alias("b"),
-            F.col("pivot.n").alias("n_a"),
-            F.col("n").alias("n_b"),
-            F.col("pivot.parity").alias("parity_a"),
-            F.col("parity").alias("parity_b"),
-        )
-        .filter((F.col("a") != F.col("b")) & _may_link(percent))
-        .select("a", "b", "n_a", "n_b")
-        .distinct()
+    groups = stage(groups, "groups")
+    members = groups.select("node").distinct()
+    sizes = described.join(members, "node").groupBy("node").agg(
+        F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity")
     )
+    sizes = stage(sizes, "sizes")
+    size_a, size_b = (sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    stars = groups.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = stars.join(size_b, "b").join(size_a, "a").filter(_may_link(percent)).select("a", "b", "n_a", "n_b")
     links = stage(_verified(stage(stars, "pairs"), nodes, documents, n_words, percent), "links")
     labels = component_labels(links)
     # Members that are not yet merged with their pivot are compared with the others of the group.
     merged = labels.select("node", "label")
     placed = (
-        groups.join(merged, "node", "left")
-        .join(merged.select(F.col("node").alias("p"), F.col("label").alias("p_label")), F.col("pivot.node") == F.col("p"), "left")
+        groups.filter("node != pivot")
+        .join(merged, "node", "left")
+        .join(merged.select(F.col("node").alias("pivot"), F.col("label").alias("p_label")), "pivot", "left")
         .select(
-            "signature",
-            "node",
-            "n",
-            "parity",
-            F.coalesce("label", "node").alias("label"),
-            (F.col("node") == F.col("pivot.node")).alias("is_pivot"),
-            F.coalesce("p_label", "pivot.node").alias("p_label"),
+            "signature", "node", F.coalesce("label", "node").alias("label"), F.coalesce("p_label", "pivot").alias("p_label")
         )
     )
-    placed = stage(placed.filter("not is_pivot"), "placed")
+    # Only groups with such a member matter from here on.
+    open_groups = placed.filter("label != p_label").select("signature").distinct()
+    placed = stage(placed.join(open_groups, "signature").join(sizes, "node"), "placed")
     apart, others = (
         placed.select(
             "signature",
