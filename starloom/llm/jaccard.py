@@ -7,7 +7,7 @@ hardly any identical fragment.  The join therefore works in two steps:
 1. *Candidates.*  Each text has one signature per fragment, and texts that share a signature are
    candidates.  Fragment counts are set so that two texts exactly at the threshold are expected to
    share at least ``EXPECTED_MATCHES`` signatures, so missing all of them has odds of about one
-   in a million.  In a group that shares a signature every member is first paired with one pivot only.
+   in a million.  In a group that shares a signature every member is first paired with a few pivots only.
    After the linked texts are merged, members that are still apart are paired with the rest, so
    a large group of copies costs no more than a few pairs for each member and yet no link is lost.
    Pairs that cannot reach the threshold are mostly ruled out inside that join: each set carries the
@@ -200,12 +200,14 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
         .select("node", "n", "first.*")
     )
     signed = described.filter("size(signatures) > 0").groupBy("node").agg(F.any_value("signatures").alias("signatures"))
-    # The pivot of a group is its smallest node; a lone signature links nothing.
+    # The pivots of a group are its extreme nodes in two orders; a lone signature links nothing.
     group = Window.partitionBy("signature")
+    other = F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("node"))
     groups = (
         signed.select(F.explode("signatures").alias("signature"), "node")
         .withColumns({"pivot": F.min("node").over(group), "last": F.max("node").over(group)})
         .filter("pivot != last")
+        .withColumn("pivots", F.array("pivot", "last", F.min(other).over(group).node, F.max(other).over(group).node))
         .drop("last")
     )
     groups = stage(groups, "groups")
@@ -215,7 +217,8 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
     )
     sizes = stage(sizes, "sizes")
     size_a, size_b = (sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
-    stars = groups.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = groups.select(F.explode("pivots").alias("p"), "node").filter("node != p")
+    stars = stars.select(F.least("p", "node").alias("a"), F.greatest("p", "node").alias("b")).distinct()
     stars = stars.join(size_b, "b").join(size_a, "a").filter(_may_link(percent)).select("a", "b", "n_a", "n_b")
     links = stage(_verified(stage(stars, "pairs"), nodes, documents, n_words, percent), "links")
     labels = component_labels(links)

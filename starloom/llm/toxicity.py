@@ -136,12 +136,13 @@ def _fit_sparse(
     paired = [i for i, x in enumerate(swapped) if len(x)]
     changed = [np.setxor1d(own[i], swapped[i]) for i in paired]
     keep = np.flatnonzero(first >= l1)
-    keep = np.union1d(keep, np.concatenate(changed)) if changed else keep
     place = np.full(1 << BUCKET_BITS, -1)
     place[keep] = np.arange(len(keep))
     used = place[index] >= 0
     column, row = place[index[used]], row[used]
-    # The differences between a text and its swapped copy: +1 for its own terms, -1 for the others.
+    # The differences between a text and its swapped copy: +1 for its own terms, -1 for the others.  A term
+    # without evidence of its own keeps weight 0, so the penalty pulls the other towards that.
+    changed = [x[place[x] >= 0] for x in changed]
     pair = np.repeat(np.arange(len(paired)), [len(x) for x in changed])
     pair_column = place[np.concatenate(changed)] if changed else np.zeros(0, np.int64)
     sign = np.concatenate([np.where(np.isin(x, own[i]), 1.0, -1.0) for i, x in zip(paired, changed, strict=True)] or [[]])

@@ -39,7 +39,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     """The longest rule (``site``, ``verdict``) for a host or one of its parent domains, else null."""
-    fits = F.lit(None)
+    fits = F.lit(None).cast("struct<site: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: (len(r.site), r.site)):
         domain, slash, start = rule.site.partition("/")
         covered = ((host == domain) | host.endswith("." + domain)) & path.startswith(slash + start)
