@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -29,8 +30,9 @@ def text_to_bigint(text) -> Column:
 
 
 def text_to_double(text) -> Column:
-    """Double value of a numeric text, NULL when it is not a number."""
-    return _col(text).try_cast("double")
+    """Double value of a decimal number's text, NULL for anything else ("3f", "0x1p3", "NaN")."""
+    t = _col(text)
+    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
 
 
 def converts(raw, converted) -> Column:

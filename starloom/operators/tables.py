@@ -135,8 +135,10 @@ class TableStore:
                 continue
             df = self.spark.read.option("basePath", seg.path).parquet(seg.path)
             for column, values in dropped.items():
-                col = F.col(column).cast("string")
-                df = df.where(~col.isin(sorted(values)) | col.isNull())
+                # Slice values are logged as text ("4"); the column may print them otherwise ("4.0").
+                kind = df.schema[column].dataType
+                replaced = F.col(column).isin([F.lit(v).try_cast(kind) for v in sorted(values)])
+                df = df.where(~F.coalesce(replaced, F.lit(False)))
             frames.append(df)
         out = frames[0]
         for df in frames[1:]:

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import logging
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -643,13 +645,18 @@ def load_manifest(
         n = store.read(table).count() if store.exists(table) else 0
         counts.append((table, n))
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
-    label_rows = next(iter(rows_cache.values()), None)
-    try:
-        if label_rows is not None:
-            check_code_tables(label_rows)
-    finally:
-        for cached in rows_cache.values():
-            cached.unpersist()
+    for cached in rows_cache.values():
+        cached.unpersist()
+    # The stored tables are checked, whether or not this run could load them.
+    stored = [
+        store.read(t).toDF("code", "label").select(
+            F.lit(t).alias("table_name"), F.col("code").cast("string"), F.col("code").try_cast("double").alias("code_num")
+        )
+        for _, t in CODE_TABLE_MARKERS
+        if store.exists(t)
+    ]
+    if stored:
+        check_code_tables(reduce(DataFrame.unionByName, stored))
     if failures and raise_on_failure:
         raise QualityError(f"manifest entries failed: {', '.join(failures)}")
     return report
@@ -657,7 +664,7 @@ def load_manifest(
 
 def immigration_model_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     store = table_store(spark, target_dir, "arrivals-model")
-    return load_manifest(spark, source_dir, store, default_manifest())
+    return load_manifest(spark, source_dir, store, default_manifest(), raise_on_failure=True)
 
 
 # -- reference SQL (DuckDB, over the raw tables) used to test these jobs ------

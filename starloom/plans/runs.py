@@ -8,6 +8,7 @@ audits here instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -73,10 +74,14 @@ def reset_namespace(spark: SparkSession, name: str) -> None:
 
 
 def reset_tables(spark: SparkSession, specs: list[TableSpec], location: str) -> None:
-    """Drop and create each spec's table as an empty Parquet table at ``location/<name>``."""
+    """Drop each spec's table and create it empty, in a new folder below ``location``.
+
+    Files of the dropped table stay where they are, for whoever owns them to remove.
+    """
+    run = uuid.uuid4().hex[:12]
     for spec in specs:
         spark.sql(f"DROP TABLE IF EXISTS `{spec.name}`")
-        spark.sql(f"CREATE TABLE `{spec.name}` ({spec.ddl}) USING parquet LOCATION '{location}/{spec.name}'")
+        spark.sql(f"CREATE TABLE `{spec.name}` ({spec.ddl}) USING parquet LOCATION '{location}/{spec.name}/{run}'")
 
 
 def run_star(spark: SparkSession, source_dir: str, profile: str, target_dir: str | None = None) -> DataFrame:

@@ -63,6 +63,13 @@ def _typed(raw: Column, type_name: str) -> Column:
     return raw
 
 
+def is_json_object(line: str) -> Column:
+    """True when the text is exactly one JSON object: strictly quoted, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(line), F.lit("]"))) == 1
+    strict = F.try_parse_json(line).isNotNull()
+    return F.coalesce(F.json_object_keys(line).isNotNull() & alone & strict, F.lit(False))
+
+
 def type_song_lines(lines: DataFrame, extract=None) -> DataFrame:
     """Add the typed fields and a quarantine reason to ``path, line_no, line``.
 
@@ -71,7 +78,7 @@ def type_song_lines(lines: DataFrame, extract=None) -> DataFrame:
     value as text (so the optimizer cannot repeat the parse per field), and
     fields are matched by key, case-sensitively.
     """
-    is_object = F.json_object_keys("line").isNotNull()
+    is_object = is_json_object("line")
     if extract is None:
         raw_names = [f"__raw_{n}" for n in SONG_FIELD_NAMES]
         parsed = lines.select("*", F.json_tuple("line", *SONG_FIELD_NAMES).alias(*raw_names))
@@ -123,7 +130,7 @@ def stage_by_json_paths(lines: DataFrame, paths: list[tuple[str, str, str]]) ->
     The i-th path fills the i-th declared column, whatever the names: binding
     is by position.  ``paths`` holds ``(json_path, column, type)`` triples.
     """
-    is_object = F.json_object_keys("line").isNotNull()
+    is_object = is_json_object("line")
     raw = [F.get_json_object("line", p) for p, _, _ in paths]
     typed = [_typed(r, t) for r, (_, _, t) in zip(raw, paths)]
     bad = [F.when(~converts(r, v), F.lit(c)) for r, v, (_, c, t) in zip(raw, typed, paths) if t != "string"]

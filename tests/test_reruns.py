@@ -50,3 +50,25 @@ def test_lake_partition_read_back(spark, tmp_path, data_dir):
     assert sorted(map(tuple, month.collect())) == sorted(map(tuple, expected.collect()))
     assert month.count() > 0
     assert fact.select("songplay_id").distinct().count() == fact.count()
+
+
+def test_replaced_slices_match_whatever_number_type_the_caller_uses(spark, tmp_path):
+    from starloom.operators.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.replace_slices("fact", spark.sql("select 4.0D as m, 1 as x"), "m", [4])
+    store.replace_slices("fact", spark.sql("select 4.0D as m, 2 as x"), "m", [4])
+    assert [r.x for r in store.read("fact").collect()] == [2]
+
+
+def test_rerun_of_one_day_keeps_the_users_of_all_days(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from starloom.operators.tables import TableStore
+    from starloom.plans import star_daily
+
+    store = TableStore(spark, str(tmp_path / "star"))
+    star_daily.backfill_days(spark, sf001, dt.date(2025, 3, 1), dt.date(2025, 3, 3), store)
+    users = store.read("users").count()
+    star_daily.backfill_days(spark, sf001, dt.date(2025, 3, 2), dt.date(2025, 3, 2), store)
+    assert store.read("users").count() == users

@@ -162,3 +162,21 @@ def test_label_extraction_fails_on_malformed_programs(spark, body, problem):
     assert any(problem in r.problem for r in problems.collect())
     with pytest.raises(QualityError):
         code_rows_or_fail(programs)
+
+
+def test_lines_that_are_not_one_json_object_are_set_aside(spark):
+    from starloom.sources.songs import is_json_object
+
+    # Deliberately malformed lines, made up for this test.
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", "[1]", "", '{"a":1},{"b":2}', "null"]
+    good = ['{"a":1}', ' {"a": {"b": "x, y"}} ']
+    rows = spark.createDataFrame([(x,) for x in [*bad, *good]], "line string")
+    found = {r[0]: r[1] for r in rows.select("line", is_json_object("line")).collect()}
+    assert [found[x] for x in [*bad, *good]] == [False] * len(bad) + [True] * len(good)
+
+
+def test_only_decimal_numbers_convert(spark):
+    from starloom.functions.casts import text_to_double
+
+    rows = spark.createDataFrame([(x,) for x in ["3f", "0x1p3", "NaN", "1.5", "-2e3", ".5"]], "t string")
+    assert [r[0] for r in rows.select(text_to_double("t")).collect()] == [None, None, None, 1.5, -2000.0, 0.5]

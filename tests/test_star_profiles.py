@@ -95,3 +95,16 @@ def test_upsert_merge_keeps_stored_rows_first(spark, star_input):
     stored = spark.createDataFrame([("S1", "Old title", "A9", 1999, 1.0)], "song_id string, title string, artist_id string, year int, duration double")
     merged = {r.song_id: r for r in star_upsert.merge_songs(stored, first).collect()}
     assert merged["S1"].title == "Old title" and len(merged) == 3
+
+
+def test_lake_songs_keep_an_empty_artist_id(spark, tmp_path):
+    from starloom.operators.tables import TableStore
+    from starloom.plans import star_lake
+    from starloom.sources.songs import SONG_FIELDS
+
+    fields = ", ".join(f"cast({v} as {t}) as {n}" for (n, t), v in zip(SONG_FIELDS, ["null"] * len(SONG_FIELDS)))
+    record = spark.sql(f"select {fields}").withColumns(
+        {"artist_id": F.lit(""), "song_id": F.lit("S1"), "year": F.lit(2001)}
+    )
+    songs = star_lake.write_songs(TableStore(spark, str(tmp_path / "lake")), record)
+    assert [r.artist_id for r in songs.collect()] == [""]
