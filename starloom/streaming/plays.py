@@ -1,28 +1,26 @@
-"""Structured Streaming over the event log, one log file per micro-batch.
+"""Structured Streaming over the event log.
 
 Log files land in a folder laid out by file name (``src_file=<name>/``, the
-layout a partitioned writer produces), and are picked up oldest first, so the
-stream sees the log in file order.  Two jobs:
-
-* :func:`hourly_play_counts` -- plays and paid plays per event-time hour.  A
-  three-day watermark bounds the aggregation state; rows more than three
-  days older than the newest event of earlier batches are dropped as too
-  late.  Each micro-batch merges its updated hours into a table by key, so
-  replaying a batch after a failure writes the same values again.
+layout a partitioned writer produces), and are picked up oldest first.  Two jobs:
+
+* :func:`hourly_play_counts` -- plays and paid plays per event-time hour.  A row more than three days
+  older than the newest event of all earlier log files is too late and does not count.  Files are put in
+  order by name inside a batch, and the newest event of the batches before is stored with the counts, so
+  the result does not depend on how files are spread over batches.
 * :func:`ingest_plays` -- appends plays to a Parquet table, dropping rows
   that repeat one already seen in any batch.  The file sink commits each
   batch exactly once, and the de-duplication state lives in the checkpoint,
   so a stop and restart neither loses nor repeats a row.
 
 Both run with an ``availableNow`` trigger: process everything that has
-landed, in bounded batches, then stop; schedule them to keep results current.
+landed, then stop; schedule them to keep results current.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,78 +54,93 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-#: How far behind the newest event a row may be and still count.
-LATENESS = "3 days"
-#: Segments of per-batch updates kept before they are folded into one.
+#: How far behind the newest earlier event a row may be and still count.
+LATENESS_MS = 3 * 86_400_000
+#: Segments of per-batch counts kept before they are folded into one.
 COMPACT_AFTER_SEGMENTS = 64
 
+COUNTS_SCHEMA = "window_start timestamp_ntz, plays bigint, paid_plays bigint"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed log as a stream, oldest file first, ``files_per_batch`` files at a time."""
+def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landed log as a stream, oldest file first; by default one batch takes all that has landed."""
     ensure_conf(spark)
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .json(landing_dir)
-    )
+    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(landing_dir)
+
 
+def timely_rows(batch: DataFrame, newest_before: int | None) -> DataFrame:
+    """Rows at most three days older than the newest event of all earlier files.
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Plays and paid plays per UTC event hour, with a bounded lateness."""
-    plays = stream.where(F.col("page") == PLAY_PAGE).select(
-        F.timestamp_millis(F.col("ts")).alias("event_time"), "level"
+    ``newest_before`` is the newest ``ts`` of earlier batches.  Within the batch, files come in the order
+    of their names; only one row for each file is ordered.
+    """
+    earlier = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = batch.groupBy("src_file").agg(F.max("ts").alias("newest"))
+    limits = files.select(
+        F.col("src_file").alias("file"), F.greatest(F.max("newest").over(earlier), F.lit(newest_before)).alias("newest")
     )
+    timely = F.col("newest").isNull() | (F.col("ts") >= F.col("newest") - LATENESS_MS)
+    return batch.join(limits, F.col("src_file").eqNullSafe(F.col("file"))).where(timely).drop("file", "newest")
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Plays and paid plays per UTC event hour."""
+    hour = F.date_trunc("hour", epoch_ms_to_timestamp("ts")).cast("timestamp_ntz")
     return (
-        plays.withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 hour"))
+        rows.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull())
+        .groupBy(hour.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays"))
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("plays").cast("bigint"),
-            F.col("paid_plays").cast("bigint"),
-        )
     )
 
 
 def hourly_play_counts(
-    spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Run the hourly count stream over everything landed; return the counts table.
+    """Count everything that has landed since the last run; return the counts of all runs.
 
-    Each micro-batch appends the hours it updated, tagged with its batch id;
-    the table's value for an hour is the one of the latest batch.  A replayed
-    batch appends identical rows under the same id, so replays are harmless,
-    and a batch costs one small write however long the stream has run.
+    Each batch appends its own counts under its batch id, with its newest event.  A batch that is replayed
+    after a failure appends the same rows again, and repeats of a batch and hour count once.  With
+    ``files_per_batch`` files must land in the order of their names.
     """
     table = "hourly_plays"
 
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        store.append(table, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1))
+    def append_counts(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if store.exists(table):
+            before = store.read(table).where(F.col("batch_id") < batch_id).agg(F.max("newest_ts")).first()[0]
+        newest = batch.agg(F.max("ts")).first()[0]
+        # The row without an hour keeps the newest event of a batch that has no plays.
+        mark = store.spark.createDataFrame([(None, 0, 0)], COUNTS_SCHEMA)
+        counts = hourly_counts(timely_rows(batch, before)).unionByName(mark)
+        store.append(table, counts.withColumns({"newest_ts": F.lit(newest).cast("bigint"), "batch_id": F.lit(batch_id).cast("bigint")}))
 
     query = (
-        hourly_counts(read_log_stream(spark, landing_dir, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_updates)
+        read_log_stream(spark, landing_dir, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append_counts)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if store.exists(table) and len(store.live_segments(table)) > COMPACT_AFTER_SEGMENTS:
-        store.replace(table, latest_counts(store, table).withColumn("batch_id", F.lit(0).cast("bigint")))
-    return latest_counts(store, table)
+        # All batches are committed here, so none of the folded ones can be replayed.
+        newest = store.read(table).agg(F.max("newest_ts")).first()[0]
+        folded = summed_counts(store, table).unionByName(spark.createDataFrame([(None, 0, 0)], COUNTS_SCHEMA))
+        store.replace(table, folded.withColumns({"newest_ts": F.lit(newest).cast("bigint"), "batch_id": F.lit(-1).cast("bigint")}))
+    return summed_counts(store, table)
 
 
-def latest_counts(store: TableStore, table: str = "hourly_plays") -> DataFrame:
-    """Current hourly counts: per hour, the row of the latest batch."""
+def summed_counts(store: TableStore, table: str = "hourly_plays") -> DataFrame:
+    """Hourly counts over all batches."""
     if not store.exists(table):
-        return store.spark.createDataFrame([], "window_start timestamp_ntz, plays bigint, paid_plays bigint")
-    updates = store.read(table)
-    latest = updates.groupBy("window_start").agg(F.max_by(F.struct("plays", "paid_plays"), "batch_id").alias("__v"))
-    return latest.select("window_start", "__v.plays", "__v.paid_plays")
+        return store.spark.createDataFrame([], COUNTS_SCHEMA)
+    once = store.read(table).where(F.col("window_start").isNotNull()).dropDuplicates(["batch_id", "window_start"])
+    return once.groupBy("window_start").agg(F.sum("plays").alias("plays"), F.sum("paid_plays").alias("paid_plays"))
 
 
 def distinct_plays(stream: DataFrame) -> DataFrame:

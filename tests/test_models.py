@@ -167,3 +167,23 @@ def test_hourly_stream_restart_gives_the_same_counts(spark, tmp_path):
     twice = streams.hourly_play_counts(spark, twice_landing, store, str(tmp_path / "c2"))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
     assert sum(r.plays for r in once.collect()) == 12
+
+
+def test_late_plays_count_alike_however_files_are_batched(spark, tmp_path):
+    days = [f"log_data/2025/03/2025-03-{d:02d}-events.json" for d in (10, 11, 12)]
+    noon, day = 1741608000000, 86_400_000  # 2025-03-10 12:00 UTC
+    rows = [dict(ts=noon + i * day, page="NextSong", userId="1", level="free", sessionId=i, itemInSession=0, src_file=f)
+            for i, f in enumerate(days)]
+    # Filed on the last day: six days late, two days late, and exactly three days before the newest earlier event.
+    rows += [dict(ts=noon + day - late, page="NextSong", userId="2", level="paid", sessionId=9, itemInSession=k, src_file=days[2])
+             for k, late in enumerate((6 * day, 2 * day, 3 * day, 3 * day + 1))]
+    events = log_rows(spark, rows)
+    results = []
+    for name, parts in {"one": [days], "each": [[d] for d in days], "two": [days[:1], days[1:]]}.items():
+        store = TableStore(spark, str(tmp_path / name / "store"))
+        for part in parts:
+            _land(spark, events, str(tmp_path / name / "landing"), part)
+            got = streams.hourly_play_counts(spark, str(tmp_path / name / "landing"), store, str(tmp_path / name / "chk"))
+        results.append({r.window_start: r.plays for r in got.collect()})
+    expected = {dt.datetime(2025, 3, d, 12): 1 for d in (8, 9, 10, 11, 12)}
+    assert results == [expected] * 3
