@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 import starloom
 from starloom.llm import jaccard, lines, mixing, neighbours, packing, quality, rules, toxicity, urls
 from starloom.llm.labelled import fold
-from starloom.llm.staging import stage
-from starloom.session import read_input
+from starloom.session import read_input, stage
 
 SEQUENCE_TOKENS = 2048
 SITE_RULES = (
