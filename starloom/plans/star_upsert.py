@@ -138,14 +138,14 @@ def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, sta
     cols = ["ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "song", "artist", "length"]
     rows = plays(events).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     keys = ["song", "artist", "length"]
-    matched = lookup_first(
-        rows, song_lookup(songs, artists), keys, "song_id", ["artist_id"], detect_on=plays(events).select(*keys)
-    )
-    order = [F.col(c) for c in cols] + [F.col("song_id")]
+    # The lookup returns at most one song for a play, so ids given before it stay valid and it runs once.
     numbered = identity_key(
-        matched, order, F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "__first_id", weight="__copies"
+        rows, [F.col(c) for c in cols], F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "__first_id", weight="__copies"
+    )
+    matched = lookup_first(
+        numbered, song_lookup(songs, artists), keys, "song_id", ["artist_id"], detect_on=plays(events).select(*keys)
     )
-    expanded = numbered.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    expanded = matched.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     return expanded.select(
         (F.col("__first_id") + F.col("__k")).alias("songplay_id"),
         epoch_ms_to_timestamp("ts").alias("start_time"),

@@ -39,6 +39,13 @@ LOG_COLUMNS: list[tuple[str, str, str]] = [
 STAGED_LOG_NAMES = [s for _, s, _ in LOG_COLUMNS]
 LOG_TEXT_COLUMNS = [s for _, s, t in LOG_COLUMNS if t == "string"]
 
+#: The raw log's columns and types.
+RAW_LOG_DDL = (
+    "artist string, auth string, firstName string, gender string, itemInSession bigint, lastName string, length double, "
+    "level string, location string, method string, page string, registration double, sessionId bigint, song string, "
+    "status bigint, ts bigint, userAgent string, userId string, src_file string"
+)
+
 #: The page value that marks a song play.
 PLAY_PAGE = "NextSong"
 

@@ -27,32 +27,11 @@ from pyspark.sql import types as T
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.tables import TableStore
 from starloom.session import ensure_conf
-from starloom.sources.logs import PLAY_PAGE, user_id_int
+from starloom.sources.logs import PLAY_PAGE, RAW_LOG_DDL, user_id_int
 
 #: Schema of one log file's rows as they land (the app's JSON names).
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("artist", T.StringType()),
-        T.StructField("auth", T.StringType()),
-        T.StructField("firstName", T.StringType()),
-        T.StructField("gender", T.StringType()),
-        T.StructField("itemInSession", T.LongType()),
-        T.StructField("lastName", T.StringType()),
-        T.StructField("length", T.DoubleType()),
-        T.StructField("level", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("method", T.StringType()),
-        T.StructField("page", T.StringType()),
-        T.StructField("registration", T.DoubleType()),
-        T.StructField("sessionId", T.LongType()),
-        T.StructField("song", T.StringType()),
-        T.StructField("status", T.LongType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("userAgent", T.StringType()),
-        T.StructField("userId", T.StringType()),
-        T.StructField("src_file", T.StringType()),
-    ]
-)
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
+LOG_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in (c.split() for c in RAW_LOG_DDL.split(", "))])
 
 #: How far behind the newest earlier event a row may be and still count.
 LATENESS_MS = 3 * 86_400_000

@@ -61,6 +61,17 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_plays_meet_the_song_lookup_once(spark, sf001):
+    """Numbering reads its input twice, so the lookup must come after it."""
+    records = inputs.first_song_records(spark, sf001).rows
+    songs = star_upsert.merge_songs(None, records)
+    fact = star_upsert.songplays_batch(inputs.events(spark, sf001), songs, star_upsert.merge_artists(None, records))
+    tree = plan_text(fact).split("\n\n")[0]
+    lookup = star_upsert.song_lookup(songs, star_upsert.merge_artists(None, records))
+    # The joins of one lookup, its join to the plays (salted on both sides) and the one that numbers them.
+    assert tree.count("Join") <= plan_text(lookup).split("\n\n")[0].count("Join") + 4
+
+
 def test_code_tables_are_broadcast(spark, sf001):
     plan = plan_text(immigration.decode_arrivals(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
