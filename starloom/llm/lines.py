@@ -2,7 +2,9 @@
 
 Each line hash gets a HyperLogLog sketch of its sites; the sketches merge by aggregation, so a line on a
 million sites costs no more than one on ten.  Lines whose estimate lies near the threshold are
-counted again exactly.  Lines on at least ``min_sites`` sites are then cut out of every document.
+counted again exactly.  Lines on at least ``min_sites`` sites are then cut out of every document, if as
+many different documents hold them.  Near copies count as one document here: a text that was copied to many
+sites is content, so it stays whole in every copy, and which copy to keep is left to near-copy removal.
 
 Lines are compared without surrounding blanks.  Blank lines are never removed for being common.  A null
 site counts as one site of its own.  A null text stays null, and a text of boilerplate only becomes
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.jaccard import near_duplicate_groups
 from starloom.session import stage
 
 SKETCH_BITS = 10
@@ -56,14 +59,29 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.filter(~near).unionByName(exact)
 
 
+def independent_lines(held: DataFrame, documents: DataFrame, least: int) -> DataFrame:
+    """``line_key`` of the lines in at least ``least`` documents that are no near copies of each other.
+
+    ``held`` has one row (``text_key``, ``line_key``) for each distinct text and line to judge.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text").join(
+        held.select(F.col("text_key").alias("doc_id")).distinct(), "doc_id", "left_semi"
+    )
+    groups = near_duplicate_groups(texts).select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    spread = held.join(groups, "text_key").select("line_key", "component_id").distinct().groupBy("line_key").count()
+    return spread.filter(F.col("count") >= least).select("line_key")
+
+
 def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """``documents`` without the lines found on ``min_sites`` sites or more, and ``removed_lines``."""
+    """``documents`` without the lines that ``min_sites`` sites or more carry, and ``removed_lines``."""
     lines = document_lines(documents, site)
-    common = stage(widespread_lines(lines.select("site", "line_key"), min_sites), "boilerplate")
+    common = stage(widespread_lines(lines.select("site", "line_key"), min_sites), "line-sites")
+    held = lines.select("text_key", "line_key").join(common.select("line_key"), "line_key").distinct()
+    held = stage(held, "held-lines")
+    boilerplate = stage(independent_lines(held, documents, min_sites), "boilerplate")
     # Equal texts lose the same lines, so one row per distinct text says what to cut.
     cuts = (
-        lines.select("text_key", "line_key")
-        .join(common.select("line_key"), "line_key")
+        held.join(boilerplate, "line_key")
         .groupBy("text_key")
         .agg(F.collect_set("line_key").alias("_cut"))
     )

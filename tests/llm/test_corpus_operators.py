@@ -48,6 +48,18 @@ def test_lines_on_many_sites_are_removed(spark):
     assert [r.text for r in found if r.doc_id == 6] == [None]
 
 
+def test_texts_copied_to_many_sites_stay_whole(spark):
+    rng = np.random.default_rng(6)
+    passages = [" ".join(_sentence(rng, 40)) for _ in range(8)]
+    exact = "\n".join(passages[:4])
+    near = ["\n".join([*passages[4:], f"seen by reader {i}"]) for i in range(12)]
+    rows = [(i, f"{exact}\nTerms of use", f"s{i}") for i in range(12)]
+    rows += [(20 + i, f"{text}\nTerms of use", f"s{i}") for i, text in enumerate(near)]
+    rows += [(40 + i, " ".join(_sentence(rng, 30)) + "\nTerms of use", f"s{i}") for i in range(12)]
+    found = lines.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.removesuffix("\nTerms of use") for i, text, _ in rows}
+
+
 def test_mix_reaches_its_weights_and_loses_nothing(spark):
     sizes = {"big": 3000, "mid": 600, None: 150}
     rows = [(i, "t", s) for s, n in sizes.items() for i in range(n)]
