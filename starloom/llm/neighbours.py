@@ -3,8 +3,9 @@
 Each of ``PROJECTIONS`` random lines has one sorted array of the vectors' positions on it.  A query
 opens a window around its own position on every line and widens all windows step by step (virtual
 rehashing: no table is built anew).  A vector that lies in enough windows at once has collided often
-enough to be verified by its true inner product.  Widening stops once ``VERIFIED_SHARE`` of a block is
-verified.
+enough to be verified by its true inner product.  Widening stops once ``VERIFIED_SHARE`` of a block, and
+``VERIFIED_PER_RESULT`` vectors for each neighbour wanted, are verified.  The number of lines decides how well
+collisions tell near vectors from others.
 
 Vectors gain one component that gives all of them the same length, so that the largest inner product is
 the smallest distance.  Vectors and queries meet in blocks of bounded size, every query with every
@@ -22,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 64
+PROJECTIONS = 256
 #: A vector in this share of the windows is verified.
 COLLISIONS = 0.6
 WIDENING = 1.06
 VERIFIED_SHARE = 0.15
+#: Keeps small blocks from being cut short.
+VERIFIED_PER_RESULT = 10
 VECTORS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
 
@@ -102,7 +105,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20) -
         if len(vectors) and len(wanted):
             ids = vectors["vec_id"].to_numpy()
             index = ProjectionIndex(_matrix(vectors["embedding"]), length)
-            least = k + 1 + int(VERIFIED_SHARE * len(ids))
+            least = 1 + max(k + int(VERIFIED_SHARE * len(ids)), VERIFIED_PER_RESULT * k)
             for query_id, query in zip(wanted["vec_id"].to_numpy(), _matrix(wanted["embedding"]), strict=True):
                 rows = index.candidates(query, least)
                 rows = rows[ids[rows] != query_id]

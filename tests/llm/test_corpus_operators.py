@@ -114,6 +114,19 @@ def test_neighbours_find_most_of_the_true_ones(spark):
     assert found.query_id.max() < 1500
 
 
+def test_neighbours_are_found_among_many_components(spark):
+    vectors = np.random.default_rng(5).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), 20).toPandas()
+    hits = 0
+    for query, best in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len({*np.argsort(-scores)[:20]} & {*best.vec_id})
+    assert hits >= 0.9 * 100 * 20
+
+
 def test_url_rules_and_learned_templates(spark):
     site_rules = [urls.SiteRule("com/", "allow"), urls.SiteRule("a.com/x/", "block"), urls.SiteRule("b.net/ad/1", "block")]
     rows = ["http://www.A.com/x/1?q", "http://a.com/y", "http://ba.com/x/1", "http://a.com", "no url", None, "s://b.net/ok/5"]
