@@ -1,7 +1,8 @@
 """Licence scan of a file tree: sparse TF-IDF cosine to templates, then inheritance by directory.
 
-Every line of every file that speaks of a licence is compared with the templates, and so is the whole text
-of a licence file (``LICENSE``, ``COPYING``, ...).  A file without a licence of its own inherits that of the
+Every line of every file that speaks of a licence is compared with the templates, and so are neighbouring
+comment lines taken together, as notices are often wrapped.  Of a licence file (``LICENSE``, ``COPYING``, ...)
+the title lines together and the whole text are compared too.  A file without a licence of its own inherits that of the
 licence file in its directory or else in the nearest directory above, found by joins on directory
 paths.  Everything runs in DataFrame operations; templates are the only broadcast data.
 
@@ -20,8 +21,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Identifiers of the SPDX list for each licence.
+SPDX = {
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD-3-Clause": ("BSD-3-Clause",),
+    "CC-BY-4.0": ("CC-BY-4.0",),
+    "CC-BY-NC-4.0": ("CC-BY-NC-4.0",),
+    "CC-BY-SA-4.0": ("CC-BY-SA-4.0",),
+    "GPL-2.0": ("GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
+    "GPL-3.0": ("GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL-3.0": ("LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "MIT": ("MIT",),
+    "MPL-2.0": ("MPL-2.0",),
+}
 #: Licence and the notice by which files usually state it.
 TEMPLATES = (
+    *((k, f"SPDX-License-Identifier: {x}") for k, ids in SPDX.items() for x in ids),
+    ("GPL-2.0", _GNU_NOTICE.format("General", 2)),
+    ("GPL-3.0", _GNU_NOTICE.format("General", 3)),
+    ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", 3)),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -39,6 +64,8 @@ TEMPLATES = (
 #: A line is compared with the templates if it holds one of these, in any letter case.
 CUES = "licen[cs]e|spdx|hereby granted|redistribution and use"
 LICENSE_FILE = "(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
+#: A comment line and what it says.
+_COMMENT = r"^\s*(?:#+|//+|/?\*+|--+|;+|%+)\s*(.*?)\s*$"
 _TERM_BREAK = r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"
 
 
@@ -66,9 +93,13 @@ def own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], least:
     vectors = F.broadcast(spark.range(1).select(F.inline(literal)))
     lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike(CUES))
     name = F.regexp_extract("path", "[^/]*$", 0)
-    whole = F.when(name.rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    # Code and blank comment lines become empty, so they end a block.
+    said = F.transform(F.split("text", "\n"), lambda x: F.regexp_extract(x, _COMMENT, 1))
+    blocks = F.filter(F.split(F.array_join(said, "\n"), "\n{2,}"), lambda x: x.contains("\n") & F.lower(x).rlike(CUES))
+    title = F.array_join(F.slice(F.filter(F.split("text", "\n"), lambda x: F.btrim(x) != ""), 1, 2), "\n")
+    whole = F.when(name.rlike(LICENSE_FILE), F.array(title, F.col("text"))).otherwise(F.array().cast("array<string>"))
     notices = files.filter(F.lower("text").rlike(CUES)).select(
-        "path", "text_key", F.posexplode(F.concat(lines, F.coalesce(whole, F.array().cast("array<string>")))).alias("unit", "notice")
+        "path", "text_key", F.posexplode(F.concat(lines, blocks, F.coalesce(whole, F.array().cast("array<string>")))).alias("unit", "notice")
     )
     terms = notices.select("path", "text_key", "unit", F.explode(F.split(F.lower("notice"), _TERM_BREAK)).alias("term"))
     counted = terms.filter("term != ''").groupBy("path", "text_key", "unit", "term").count().join(vectors, "term", "left")

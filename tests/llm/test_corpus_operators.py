@@ -160,6 +160,28 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_usual_notices_name_their_licence(spark):
+    notice = """{0} This program is free software; you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation; either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} You should have received a copy of the GNU General Public License
+{0} along with this program."""
+    title = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989"
+    files = [
+        ("a.py", notice.format("#", 3) + "\nimport os", "GPL-3.0"),
+        ("b.c", "/*\n" + notice.format(" *", 2) + "\n */\nint x;", "GPL-2.0"),
+        ("c.js", "// SPDX-License-Identifier: MIT\nlet x", "MIT"),
+        ("d.h", "/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0"),
+        ("e.h", "/* SPDX-License-Identifier: Zlib */", None),
+        ("f/COPYING", title, "GPL-2.0"),
+        ("f/g.c", "int y;", "GPL-2.0"),
+    ]
+    table = spark.createDataFrame([f[:2] for f in files], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(table).collect()} == {f[0]: f[2] for f in files}
+
+
 def test_every_operator_takes_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
