@@ -7,12 +7,26 @@ over the whole table.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import starloom
-from starloom.llm import jaccard, lines, mixing, neighbours, packing, quality, rules, toxicity, urls
+from starloom.llm import (
+    centroids,
+    jaccard,
+    lines,
+    manifest,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    rules,
+    simhash,
+    toxicity,
+    urls,
+)
 from starloom.llm.labelled import fold
 from starloom.session import read_input, stage
 
@@ -103,3 +117,36 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
     scored = quality.quality_scores(documents.select("doc_id", "text"), labels, folds=5, held_out=0)
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def near_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over four-word shingles differ in four bits or fewer."""
+    groups = simhash.near_fingerprint_groups(read_table(spark, source_dir, "documents"), n_words=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle leaves and proofs of all documents, and whether a copy with some texts lower-cased still verifies."""
+    documents = read_table(spark, source_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False)) & (lowered != F.col("text"))
+    leaf = manifest.row_hash(*fields)
+    received = documents.withColumn("lowered", F.when(changed, lowered))
+    leaves = received.select(
+        "doc_id",
+        "lang",
+        leaf.alias("leaf"),
+        F.when(F.col("lowered").isNotNull(), manifest.row_hash(*fields[:-1], "lowered")).alias("received"),
+    )
+    built = manifest.build_manifest(leaves).withColumn(
+        "folded_root", manifest.fold(F.coalesce("received", "leaf"), F.col("path"))
+    )
+    proof = manifest.path_hash(F.col("path")).alias("proof_sha256")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return built.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", verified)
+
+
+def clustered_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All usable vectors in 16 clusters after three rounds."""
+    return centroids.cluster_vectors(read_table(spark, source_dir, "embeddings"))
