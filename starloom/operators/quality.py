@@ -182,3 +182,49 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.col("non_null").cast("bigint"),
         (F.col("__rows") - F.col("non_null")).cast("bigint").alias("nulls"),
     )
+
+
+def _column_list(df: DataFrame) -> DataFrame:
+    """``position``, ``column_name`` and ``data_type`` of every column."""
+    fields = [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields, start=1)]
+    return df.sparkSession.createDataFrame(fields, "position int, column_name string, data_type string")
+
+
+def profile_values(df: DataFrame) -> DataFrame:
+    """Type, ``row_count``, ``nulls`` and exact ``distinct_values`` of every column, in one scan.
+
+    Equal values of a column are folded before the shuffle, so a frequent value costs one row per task.
+    """
+
+    def text(f: T.StructField) -> Column:
+        # Adding zero turns a negative zero into the equal positive one.
+        value = F.col(f"`{f.name}`")
+        return (value + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else value).cast("string")
+
+    cells = [F.struct(F.lit(i).alias("position"), text(f).alias("value")) for i, f in enumerate(df.schema.fields, start=1)]
+    values = df.select(F.inline(F.array(*cells))).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+    measures = ["row_count", "nulls", "distinct_values"]
+    return _column_list(df).join(counts, "position", "left").select(
+        "position", "column_name", "data_type", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures]
+    )
+
+
+def audit_stored(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Type, ``row_count`` and ``nulls`` of every column, and ``repeated_keys`` of the key column.
+
+    Repeated keys are the rows whose key another row shares; rows without a key don't count.
+    """
+    report = profile_columns(df).select(
+        "position", "column_name", "data_type", (F.col("non_null") + F.col("nulls")).alias("row_count"), "nulls"
+    )
+    if key is None:
+        return report.withColumn("repeated_keys", F.lit(None).cast("bigint"))
+    sharing = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = sharing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("repeated_keys"))
+    repeated = repeated.select(F.lit(key).alias("column_name"), "repeated_keys")
+    return report.join(F.broadcast(repeated), "column_name", "left").select(*report.columns, "repeated_keys")

@@ -10,7 +10,11 @@ last ``replace``.  A crash before publication leaves the previous contents in
 force, and a rerun simply writes and publishes a new segment.
 
 Slice replacement (``replace_slices``) records which slice values a segment
-supersedes, so a daily or monthly rerun replaces exactly its own slices.
+supersedes, so a daily or monthly rerun replaces exactly its own slices.  A slice
+may be named by several columns, joined with a comma (``year,month``).
+
+Superseded files stay until :meth:`TableStore.remove_superseded` deletes them.  It
+only deletes what the same process wrote, and lists the rest for their owner.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import made_here, new_run_dir, note_made, remove_made
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.StringType()),
@@ -42,6 +49,14 @@ def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _in_slices(df: DataFrame, column: str, values: set[str]) -> Column:
+    """Whether a row belongs to one of the listed slices of ``column``, which may name several columns."""
+    if "," in column:
+        return F.concat_ws(",", *[F.col(c).cast("string") for c in column.split(",")]).isin(sorted(values))
+    # Slice values are logged as text ("4"); the column may print them otherwise ("4.0").
+    return F.col(column).isin([F.lit(v).try_cast(df.schema[column].dataType) for v in sorted(values)])
+
+
 @dataclass
 class Segment:
     seq: str
@@ -133,12 +148,14 @@ class TableStore:
         for seg, dropped in live:
             if seg.path in plain_set:
                 continue
-            df = self.spark.read.option("basePath", seg.path).parquet(seg.path)
+            try:
+                df = self.spark.read.option("basePath", seg.path).parquet(seg.path)
+            except AnalysisException as err:
+                if (dropped or seg.mode == "replace_slices") and err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    continue  # all its slices were replaced and removed, or replaced by nothing
+                raise
             for column, values in dropped.items():
-                # Slice values are logged as text ("4"); the column may print them otherwise ("4.0").
-                kind = df.schema[column].dataType
-                replaced = F.col(column).isin([F.lit(v).try_cast(kind) for v in sorted(values)])
-                df = df.where(~F.coalesce(replaced, F.lit(False)))
+                df = df.where(~F.coalesce(_in_slices(df, column, values), F.lit(False)))
             frames.append(df)
         out = frames[0]
         for df in frames[1:]:
@@ -192,7 +209,7 @@ class TableStore:
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
         seq = _stamp()
-        path = f"{self.root}/{name}/seg-{seq}"
+        path = note_made(f"{self.root}/{name}/seg-{seq}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -216,7 +233,28 @@ class TableStore:
         self, name: str, df: DataFrame, slice_column: str, slices: list, partition_by: list[str] | None = None
     ) -> str:
         """Replace the rows of the listed slice values with ``df``; others stay."""
-        return self.write(name, df, "replace_slices", partition_by or [slice_column], slice_column, list(slices))
+        return self.write(name, df, "replace_slices", partition_by or slice_column.split(","), slice_column, list(slices))
+
+    def recreate(self, name: str, ddl: str) -> None:
+        """Drop the table's contents and start it again, empty, with the declared columns."""
+        self.replace(name, self.spark.createDataFrame([], ddl))
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of the table whose rows are no longer part of it: whole segments and partitions of them."""
+        live = {seg.path: dropped for seg, dropped in self.live_segments(name)}
+        gone = [seg.path for seg in self._log(name) if seg.path not in live]
+        for path, dropped in live.items():
+            for column, values in dropped.items():
+                names = column.split(",")
+                gone += ["/".join([path, *map("=".join, zip(names, v.split(","), strict=True))]) for v in sorted(values)]
+        return gone
+
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the superseded folders that this process wrote; returns those that it did not write."""
+        for path in (gone := self.superseded(name)):
+            if made_here(path):
+                remove_made(self.spark, path)
+        return [path for path in gone if not made_here(path)]
 
     def compact(self, name: str, partition_by: list[str] | None = None) -> str:
         """Rewrite the table's live contents as one segment.
@@ -248,7 +286,5 @@ class TableStore:
 def table_store(spark: SparkSession, root: str | None = None, name: str = "tables") -> TableStore:
     """A store at ``root``, or a new one under the session's work folder."""
     if root is None:
-        from starloom.session import new_run_dir
-
         root = new_run_dir(spark, name)
     return TableStore(spark, root)

@@ -1,4 +1,4 @@
-"""Runs: table specs, loads from a user's query, whole-star runs and schema audits.
+"""Runs: table specs, loads from a user's query, the rebuild of a whole star, and audits.
 
 A :class:`TableSpec` declares what a database would enforce (types, keys,
 required columns, checks, text lengths) together with the table's load
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.quality import audit_stored, union_reports
 from starloom.operators.tables import LOAD_MODES, TableStore, table_store
+from starloom.plans import star_daily
 
 
 @dataclass
@@ -49,6 +51,17 @@ UPSERT_STAR_SPECS = [
               key=["start_time"], not_null=["hour", "day", "week", "month", "year", "weekday"], conflict="ignore"),
 ]
 
+#: The daily-load star as declared.  Nothing enforces its keys; repeats are kept and reported.
+DAILY_STAR_SPECS = [
+    TableSpec("songplays", "playid string, start_time timestamp_ntz, userid int, level string, songid string, "
+              "artistid string, sessionid bigint, location string, user_agent string", key=["playid"]),
+    TableSpec("users", "userid int, first_name string, last_name string, gender string, level string", key=["userid"]),
+    TableSpec("songs", "songid string, title string, artistid string, year int, duration decimal(18,0)", key=["songid"]),
+    TableSpec("artists", "artistid string, name string, location string, lattitude decimal(18,0), longitude decimal(18,0)"),
+    TableSpec("time", "start_time timestamp_ntz, hour int, day int, week int, month string, year int, weekday string",
+              key=["start_time"]),
+]
+
 
 def load_from_query(
     spark: SparkSession, store: TableStore, table: str, query: str | Callable[[SparkSession], DataFrame], mode: str
@@ -84,22 +97,36 @@ def reset_tables(spark: SparkSession, specs: list[TableSpec], location: str) ->
         spark.sql(f"CREATE TABLE `{spec.name}` ({spec.ddl}) USING parquet LOCATION '{location}/{spec.name}/{run}'")
 
 
-def run_star(spark: SparkSession, source_dir: str, profile: str, target_dir: str | None = None) -> DataFrame:
-    """Run one star profile end to end and report the rows of each loaded table."""
-    from starloom.plans import star_daily, star_lake, star_upsert, star_warehouse
+def recreate_stored(store: TableStore, specs: list[TableSpec]) -> None:
+    """Start every spec's stored table again, empty, with its declared columns."""
+    for spec in specs:
+        store.recreate(spec.name, spec.ddl)
+
+
+def audit_star(store: TableStore, specs: list[TableSpec]) -> DataFrame:
+    """Types, rows, missing values and repeated keys of the stored tables, one row per column."""
+    reports = [
+        audit_stored(store.read(spec.name), spec.key[0] if spec.key else None).select(
+            F.lit(spec.name).alias("table_name"), "*"
+        )
+        for spec in specs
+    ]
+    return union_reports(reports)
+
 
-    store = table_store(spark, target_dir, f"{profile}-star")
-    if profile == "upsert":
-        star_upsert.load_upsert_star(spark, source_dir, store)
-    elif profile == "warehouse":
-        star_warehouse.load_warehouse_star(spark, source_dir, store)
-    elif profile == "lake":
-        star_lake.lake_star_load(spark, source_dir, store.root)
-    elif profile == "daily":
-        star_daily.star_day_backfill(spark, source_dir, target_dir=store.root)
-    else:
-        raise ValueError(f"unknown star profile {profile!r}")
-    return audit_tables(store, ["songplays", "users", "songs", "artists", "time"])
+def star_rebuild(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rebuild the daily-load star from the whole input, check it and audit what was stored.
+
+    The five tables are dropped and recreated first.  All of them are loaded before the checks run, so a
+    failing check fails the run but leaves the tables to look at.
+    """
+    store = table_store(spark, target_dir, "daily-star")
+    recreate_stored(store, DAILY_STAR_SPECS)
+    star_daily.load_whole_star(spark, source_dir, store)
+    for spec in DAILY_STAR_SPECS:
+        store.remove_superseded(spec.name)
+    star_daily.check_stored_star(store)
+    return audit_star(store, DAILY_STAR_SPECS)
 
 
 def audit_tables(store: TableStore, names: list[str]) -> DataFrame:
@@ -149,3 +176,25 @@ def spec_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
         **{f"{c}_length": v for c, v in length_violations(spec.lengths).items()},
     }
     return table_report(df, spec.name, counts)
+
+
+# -- reference SQL (DuckDB, over the raw tables) used to test the rebuild ------
+
+
+def _audit_sql(spec: TableSpec) -> str:
+    """One row per declared column of ``spec``, from a relation of the same name."""
+    key = spec.key[0] if spec.key else None
+    repeated = f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {spec.name} WHERE {key} IS NOT NULL GROUP BY {key}) WHERE n > 1)"
+    return "\nUNION ALL ".join(
+        f"SELECT '{spec.name}' AS table_name, {i} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+        f"count(*) AS row_count, count(*) - count({name}) AS nulls, "
+        f"CAST({repeated if name == key else 'NULL'} AS BIGINT) AS repeated_keys FROM {spec.name}"
+        for i, (name, kind) in enumerate((c.split(" ") for c in spec.ddl.split(", ")), start=1)
+    )
+
+
+STAR_REBUILD_SQL = f"""
+WITH songplays AS ({star_daily.DAILY_SONGPLAYS_SQL}), users AS ({star_daily.DAILY_USERS_SQL}),
+songs AS ({star_daily.DAILY_SONGS_SQL}), artists AS ({star_daily.DAILY_ARTISTS_SQL}), time AS ({star_daily.DAILY_TIME_SQL})
+{"\nUNION ALL ".join(map(_audit_sql, DAILY_STAR_SPECS))}
+"""

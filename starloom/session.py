@@ -69,9 +69,32 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
+#: Folders that this process wrote; only these may be removed.
+_made: set[str] = set()
+
+
+def note_made(path: str) -> str:
+    """Record that this process writes the new folder ``path``."""
+    _made.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` is, or lies in, a folder that this process wrote."""
+    return any(path == m or path.startswith(f"{m}/") for m in _made)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote, on whatever file system it lies."""
+    if not made_here(path):
+        raise ValueError(f"{path} was not written by this process")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
-    return os.path.join(work_root(spark), "starloom-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return note_made(os.path.join(work_root(spark), "starloom-runs", f"{name}-{uuid.uuid4().hex[:12]}"))
 
 
 def input_path(source_dir: str, table: str) -> str:
