@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import stage
+from starloom.session import release, stage
 
 
 def _point_to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
@@ -36,7 +36,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     before = None
     while True:
         # The sums of both contractions stay the same only when every node points to its smallest.
-        links = stage(_point_to_smallest(_point_to_smallest(links, False), True), "links")
+        contracted = stage(_point_to_smallest(_point_to_smallest(links, False), True), "links")
+        release(links)
+        links = contracted
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("label"))

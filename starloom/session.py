@@ -71,6 +71,8 @@ def work_root(spark: SparkSession) -> str:
 
 #: Folders that this process wrote; only these may be removed.
 _made: set[str] = set()
+#: Folder of each staged frame.
+_staged: dict = {}
 
 
 def note_made(path: str) -> str:
@@ -126,7 +128,21 @@ def stage(df, name: str):
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+def release(*frames) -> None:
+    """Delete the files of staged frames that no later step reads, so that a long job needs little disk."""
+    for df in frames:
+        if path := _staged.pop(df, None):
+            remove_made(df.sparkSession, path)
+
+
+def staged_frames() -> set:
+    """The frames staged by this process and not yet released."""
+    return set(_staged)
 
 
 def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
