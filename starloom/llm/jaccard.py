@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from starloom.llm.hashing import hash_words, mix, shingle_hashes
 from starloom.operators.components import component_labels
 from starloom.operators.joins import broadcast_if_small
-from starloom.session import stage
+from starloom.session import release, stage
 
 EXPECTED_MATCHES = 16
 #: Fragments in which the common n-grams of a pair are counted.
@@ -167,7 +167,7 @@ def _fragments_of(texts: DataFrame, n_words: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b, n_a, n_b) of nodes whose sets reach the threshold."""
+    """The ``pairs`` (a, b, n_a, n_b) of nodes whose sets reach the threshold, staged in place of ``pairs``."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     keys = stage(nodes.join(wanted, "node").select("node", F.col("doc_id").alias("id"), "text_key"), "keys")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -183,7 +183,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n_words:
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("common").alias("common"))
     )
-    return common.filter(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b")
+    links = common.filter(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b")
+    links = stage(links, "links")
+    release(pairs, keys, sets)
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,7 +223,7 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
     stars = groups.select(F.explode("pivots").alias("p"), "node").filter("node != p")
     stars = stars.select(F.least("p", "node").alias("a"), F.greatest("p", "node").alias("b")).distinct()
     stars = stars.join(size_b, "b").join(size_a, "a").filter(_may_link(percent)).select("a", "b", "n_a", "n_b")
-    links = stage(_verified(stage(stars, "pairs"), nodes, documents, n_words, percent), "links")
+    links = _verified(stage(stars, "pairs"), nodes, documents, n_words, percent)
     labels = component_labels(links)
     # Members that are not yet merged with their pivot are compared with the others of the group.
     merged = labels.select("node", "label")
@@ -235,6 +238,7 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
     # Only groups with such a member matter from here on.
     open_groups = placed.filter("label != p_label").select("signature").distinct()
     placed = stage(placed.join(open_groups, "signature").join(sizes, "node"), "placed")
+    release(groups, sizes)
     apart, others = (
         placed.select(
             "signature",
@@ -259,8 +263,9 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, percent: int =
         .distinct()
     )
     rest = stage(rest, "pairs")
+    release(placed)
     if not rest.isEmpty():
-        links = links.unionByName(stage(_verified(rest, nodes, documents, n_words, percent), "links"))
+        links = links.unionByName(_verified(rest, nodes, documents, n_words, percent))
         labels = component_labels(links)
     placed = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))

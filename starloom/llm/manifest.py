@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import stage
+from starloom.session import release, stage
 
 FANOUT = 8
 ID_BITS = 10
@@ -112,7 +112,9 @@ def place_leaves(leaves: DataFrame, doc_id: str, group: str, leaf: str) -> DataF
     )
     shared = shared.withColumn("place", F.explode(F.expr("sequence(place + before, place + before + copies - 1)")))
     columns = ["grp", "place", "n", "node", "item"]
-    return ranked.filter("not shared").select(*columns).unionByName(shared.select(*columns))
+    placed = stage(ranked.filter("not shared").select(*columns).unionByName(shared.select(*columns)), "placed")
+    release(rows, directory, ranked)
+    return placed
 
 
 def _next_level(nodes: DataFrame) -> DataFrame:
@@ -161,9 +163,9 @@ def _descend(levels: list[DataFrame], above: DataFrame) -> DataFrame:
 def build_manifest(leaves: DataFrame, doc_id: str = "doc_id", group: str = "lang", leaf: str = "leaf") -> DataFrame:
     """``leaves`` with ``subroot``, ``root`` and ``path``: the hashes left and right of the path on every level."""
     placed = place_leaves(leaves, doc_id, group, leaf)
-    placed = stage(placed, "placed")
     most = placed.agg(F.max("n")).first()[0] or 0
     trees = _build(placed, most)
+    release(placed)
     # The groups are few: one row each.
     subroots = trees[-1].select("grp", "node")
     count = subroots.count()

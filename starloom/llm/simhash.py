@@ -35,7 +35,7 @@ from xxhash import xxh64_intdigest
 
 from starloom.llm.golay import home_codeword, near_codewords
 from starloom.operators.components import component_labels
-from starloom.session import stage
+from starloom.session import release, stage
 
 MAX_BITS = 4
 SEED = 42
@@ -157,7 +157,9 @@ def link_components(nodes: DataFrame) -> DataFrame:
         .select("a", "b")
         for seekers_side, homes_side in ((seekers.filter("a != main"), homes), (seekers.filter("a = main"), kept))
     ]
-    return links[0].unionByName(links[1]).distinct()
+    found = stage(links[0].unionByName(links[1]).distinct(), "links")
+    release(homes, seekers)
+    return found
 
 
 def near_fingerprint_groups(documents: DataFrame, n_words: int = 5) -> DataFrame:

@@ -96,6 +96,12 @@ def test_packing_is_a_round_trip_in_few_sequences(spark):
     assert packed.sequence_id.nunique() <= 1.03 * packed.length.sum() / 64 + 1
 
 
+def test_very_long_blank_runs_get_the_ids_of_the_tokenizer():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n" * 1_200_000 + "b"):
+        assert encoder.encode(text).tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
+
+
 def test_neighbours_find_most_of_the_true_ones(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
