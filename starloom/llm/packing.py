@@ -18,6 +18,7 @@ rows are packed separately.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The matcher of ``tiktoken`` gives up on about a million blanks in a row.
+LONG_BLANK = 200_000
 #: Pieces of one length are numbered in groups of about this many rows.
 NUMBERED_ROWS = 20_000
 
@@ -48,7 +51,8 @@ class Encoder:
     """Token ids of a byte-level BPE file of the ``tokenizers`` library.
 
     ``tiktoken`` gives the same ids from the same vocabulary in a fifth of the time.  Texts that hold one
-    of the file's added tokens go through ``tokenizers`` itself, which treats them specially.
+    of the file's added tokens go through ``tokenizers`` itself, which treats them specially, and so do texts with
+    a run of white space that is too long for the pattern matcher.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +82,8 @@ class Encoder:
         return Tokenizer.from_file(self.path)
 
     def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.added):
+        long_blank = len(text) >= LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text)
+        if long_blank or any(token in text for token in self.added):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.fast.encode_to_numpy(text, disallowed_special=())
 
