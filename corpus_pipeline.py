@@ -1,7 +1,7 @@
 """Corpus pipeline: raw documents to packed training sequences.
 
 Each stage works on what its predecessor kept.  ``run`` writes every stage's result as Parquet in the
-shared work folder and starts the next one from it.
+shared work folder, starts the next one from it and deletes what is no longer needed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import jaccard, jobs, lines, mixing, quality
-from starloom.session import stage
+from starloom.session import release, stage, staged_frames
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,6 +60,9 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``source_dir``; returns the last one's result."""
     docs = jobs.read_table(spark, source_dir, "documents")
+    earlier = staged_frames()
     for name, function in STAGES:
         docs = stage(function(spark, docs, source_dir), name.replace(" ", "-"))
+        # The committed result needs neither its input nor what the stage wrote on the way.
+        release(*(staged_frames() - earlier - {docs}))
     return docs
