@@ -142,13 +142,20 @@ def link_to_pivots(nodes: DataFrame) -> DataFrame:
 def link_components(nodes: DataFrame) -> DataFrame:
     """(``a``, ``b``): labels of different components of ``nodes`` (``fp``, ``label``, ``size``) that a link joins.
 
-    Each key has a main component, the largest one under it.  Pairs within it are never formed.
+    Each key has a main component, the largest one under it.  Pairs within it are never formed.  Each key also
+    has the bits that all, and that any, of its fingerprints have set.  They bound the distance to the nearest one from
+    below, which rules out nearly all chance meetings before a pair is formed.
     """
     homes = stage(_keyed(nodes, lookup=False), "homes")
     main = homes.groupBy("key").agg(
-        F.max(F.struct("size", "label")).label.alias("main"), (F.min("label") != F.max("label")).alias("mixed")
+        F.max(F.struct("size", "label")).label.alias("main"),
+        # Of two components under a key of equal segments, one is not the main one and looks the other up.
+        ((F.min("label") != F.max("label")) & (F.col("key") >= len(SEGMENTS) << 24)).alias("mixed"),
+        F.bit_and("fp").alias("all_set"),
+        F.bit_or("fp").alias("any_set"),
     )
-    seekers = _keyed(nodes.select("fp", "label"), lookup=True).join(main, "key").filter("mixed or label != main")
+    may_link = F.expr(f"bit_count(fp & ~any_set) + bit_count(~fp & all_set) <= {MAX_BITS}")
+    seekers = _keyed(nodes.select("fp", "label"), lookup=True).join(main, "key").filter(may_link & F.expr("mixed or label != main"))
     seekers = stage(seekers.select("key", F.col("fp").alias("fp_a"), F.col("label").alias("a"), "main"), "seekers")
     kept = homes.join(main.filter("mixed"), "key").filter("label != main")
     links = [
