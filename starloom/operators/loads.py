@@ -17,6 +17,8 @@ partial row per task rather than one giant group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,31 @@ def layout_keyed(df: DataFrame, partition_key: list[str], clustering_key: list[s
     return df.repartitionByRange(n, *[F.col(c) for c in full]).sortWithinPartitions(*full)
 
 
+def lookup_key(column: str) -> str:
+    """Name of the hash column by which :func:`layout_interleaved` finds values of ``column``."""
+    return f"{column}_key"
+
+
+def layout_interleaved(df: DataFrame, columns: list[str], files: int, within: Sequence[str] = (), bits: int = 8) -> DataFrame:
+    """Order rows so that an exact lookup by any one of ``columns`` reads a small share of the files.
+
+    Each column gets a hash of its text, and rows are ordered by the interleaved leading bits of these hashes.  Every
+    file then holds a narrow range of each hash, which Parquet's statistics tell without reading the data.  A value
+    with very many rows is spread over files by the other columns, and rows alike in all of them by their position.
+
+    Columns ``within`` get a hash too but no part in the order: their values occur with one value of another column
+    (a session with its user), so they lie in few files anyway, which Bloom filters find.
+    """
+    hashed = df.withColumns({lookup_key(c): F.xxhash64(F.col(c).cast("string")) for c in [*columns, *within]})
+    order = F.lit(0).cast("long")
+    for level in range(bits):
+        for c in columns:
+            bit = F.shiftrightunsigned(F.col(lookup_key(c)), 63 - level).bitwiseAND(F.lit(1))
+            order = F.shiftleft(order, 1).bitwiseOR(bit)
+    placed = hashed.withColumns({"_order": order, "_row": F.monotonically_increasing_id()})
+    return placed.repartitionByRange(files, "_order", "_row").sortWithinPartitions("_order").drop("_order", "_row")
+
+
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """UTF-8 CSV with a header and every field quoted, text kept exactly.
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -39,6 +40,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("slice_column", T.StringType()),
         T.StructField("slices", T.StringType()),
         T.StructField("partition_by", T.StringType()),
+        T.StructField("note", T.StringType()),
     ]
 )
 
@@ -65,6 +67,7 @@ class Segment:
     slice_column: str | None
     slices: list | None
     partition_by: list | None = None
+    note: str | None = None
 
 
 class TableStore:
@@ -104,7 +107,7 @@ class TableStore:
         for r in sorted(rows, key=lambda r: r["seq"]):
             slices = json.loads(r["slices"]) if r["slices"] else None
             parts = json.loads(r["partition_by"]) if r["partition_by"] else None
-            out.append(Segment(r["seq"], r["segment"], r["mode"], r["slice_column"], slices, parts))
+            out.append(Segment(r["seq"], r["segment"], r["mode"], r["slice_column"], slices, parts, r["note"]))
         return out
 
     def exists(self, name: str) -> bool:
@@ -181,6 +184,7 @@ class TableStore:
             "slice_column": seg.slice_column,
             "slices": json.dumps([str(v) for v in seg.slices]) if seg.slices is not None else None,
             "partition_by": json.dumps(partition_by or []),
+            "note": seg.note,
         }
         known = self._log(name)
         (
@@ -200,11 +204,13 @@ class TableStore:
         slice_column: str | None = None,
         slices: list | None = None,
         prepare=None,
+        note: Callable[[], str] | None = None,
     ) -> str:
         """Write ``df`` as a new segment and publish it under ``mode``.
 
         ``prepare`` may lay rows out before writing (``DataFrameWriter`` in,
-        ``DataFrameWriter`` out), e.g. to sort within files.
+        ``DataFrameWriter`` out), e.g. to sort within files.  ``note`` gives a text that is published
+        together with the rows; it is called once they are written.
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
@@ -218,7 +224,8 @@ class TableStore:
         writer.parquet(path)
         if mode == "replace_slices" and slices is None:
             slices = [r[0] for r in df.select(slice_column).distinct().collect()]
-        self._publish(name, Segment(seq, path, mode, slice_column, slices, partition_by), partition_by)
+        text = note() if note else None
+        self._publish(name, Segment(seq, path, mode, slice_column, slices, partition_by, text), partition_by)
         return path
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, prepare=None) -> str:
@@ -235,6 +242,14 @@ class TableStore:
         """Replace the rows of the listed slice values with ``df``; others stay."""
         return self.write(name, df, "replace_slices", partition_by or slice_column.split(","), slice_column, list(slices))
 
+    def notes(self, name: str) -> list[str]:
+        """Notes published with the table's writes, oldest first."""
+        return [seg.note for seg in self._log(name) if seg.note is not None]
+
+    def slice_folders(self, name: str) -> dict[str, str]:
+        """Folder in force of each slice, for a table that only ``replace_slices`` writes."""
+        return {str(v): f"{seg.path}/{seg.slice_column}={v}" for seg in self._log(name) for v in seg.slices or []}
+
     def recreate(self, name: str, ddl: str) -> None:
         """Drop the table's contents and start it again, empty, with the declared columns."""
         self.replace(name, self.spark.createDataFrame([], ddl))

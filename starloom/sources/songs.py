@@ -12,6 +12,7 @@ the executors, in parallel over files, with no Python in the hot path.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,47 +64,63 @@ def _typed(raw: Column, type_name: str) -> Column:
     return raw
 
 
+#: Closes the array that a line is read in, so that nothing after the line's object is overlooked.
+_END = "end of line"
+
+
+def _objects_in(line: str) -> Column:
+    """The line's objects, followed by the closing one; null if the line is not strict JSON."""
+    closed = F.concat(F.lit("["), F.col(line), F.lit(f',{{"{_END}":""}}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(closed, "array<map<string,string>>", strict)
+
+
+def _only_object(objects: Column) -> Column:
+    """The line's object, or null unless it is the only thing on the line."""
+    ended = F.map_contains_key(F.get(objects, F.lit(1)), _END)
+    return F.when((F.size(objects) == 2) & ended, F.get(objects, F.lit(0)))
+
+
 def is_json_object(line: str) -> Column:
     """True when the text is exactly one JSON object: strictly quoted, with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), F.col(line), F.lit("]"))) == 1
-    strict = F.try_parse_json(line).isNotNull()
-    return F.coalesce(F.json_object_keys(line).isNotNull() & alone & strict, F.lit(False))
+    return _only_object(_objects_in(line)).isNotNull()
 
 
-def type_song_lines(lines: DataFrame, extract=None) -> DataFrame:
+def read_records(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line`` and ``record``: the line's JSON object as a map, or null if it is not one.
+
+    An object may repeat a key; its first value counts.  The parse is a generator, so the optimizer cannot repeat it
+    for every field.
+    """
+    parsed = lines.select("path", "line_no", "line", F.explode_outer(F.array(_objects_in("line"))).alias("__objects"))
+    return parsed.select("path", "line_no", "line", _only_object(F.col("__objects")).alias("record"))
+
+
+def type_song_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and a quarantine reason to ``path, line_no, line``.
 
-    ``extract`` maps a field name to the raw text column for it; by default the
-    line is parsed once with ``json_tuple``, a generator that yields every key's
-    value as text (so the optimizer cannot repeat the parse per field), and
-    fields are matched by key, case-sensitively.
+    Fields are matched by key, case-sensitively.
     """
-    is_object = is_json_object("line")
-    if extract is None:
-        raw_names = [f"__raw_{n}" for n in SONG_FIELD_NAMES]
-        parsed = lines.select("*", F.json_tuple("line", *SONG_FIELD_NAMES).alias(*raw_names))
-        raw = {n: F.col(r) for n, r in zip(SONG_FIELD_NAMES, raw_names)}
-    else:
-        parsed = lines
-        raw = extract
-    typed = {n: _typed(raw[n], t) for n, t in SONG_FIELDS}
-    bad_fields = [F.when(~converts(raw[n], typed[n]), F.lit(n)) for n, t in SONG_FIELDS if t != "string"]
-    reason = F.when(~is_object, F.lit("not a JSON object")).otherwise(
-        F.when(
-            F.concat_ws(",", *bad_fields) != "",
-            F.concat(F.lit("value does not convert: "), F.concat_ws(",", *bad_fields)),
-        )
+    return _typed_lines(read_records(lines), [(F.try_element_at("record", F.lit(n)), n, t) for n, t in SONG_FIELDS])
+
+
+def _typed_lines(parsed: DataFrame, fields: list[tuple[Column, str, str]]) -> DataFrame:
+    """``path, line_no, line``, the typed fields (given as text, name and type) and the reason to set a line aside."""
+    typed = {n: _typed(raw, t) for raw, n, t in fields}
+    bad = F.concat_ws(",", *[F.when(~converts(raw, typed[n]), F.lit(n)) for raw, n, t in fields if t != "string"])
+    reason = F.when(F.col("record").isNull(), F.lit("not a JSON object")).when(
+        bad != "", F.concat(F.lit("value does not convert: "), bad)
     )
-    return parsed.select("path", "line_no", "line", *[typed[n].alias(n) for n in SONG_FIELD_NAMES], reason.alias("reason"))
+    return parsed.select("path", "line_no", "line", *[v.alias(n) for n, v in typed.items()], reason.alias("reason"))
 
 
-def stage_song_records(song_files: DataFrame, extract=None) -> Staged:
+def stage_song_records(song_files: DataFrame) -> Staged:
     """Typed song records, one per valid line, plus the quarantined lines.
 
     Rows: ``path, line_no`` and the ten fields.  Quarantine: ``path, line_no,
     line, reason``.  Repeated bodies and repeated song ids are all kept.
     """
-    typed = type_song_lines(song_file_lines(song_files), extract)
+    typed = type_song_lines(song_file_lines(song_files))
     rows = typed.where(F.col("reason").isNull()).select("path", "line_no", *SONG_FIELD_NAMES)
     quarantine = typed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     return Staged(rows, quarantine)
@@ -129,15 +146,14 @@ def stage_by_json_paths(lines: DataFrame, paths: list[tuple[str, str, str]]) ->
 
     The i-th path fills the i-th declared column, whatever the names: binding
     is by position.  ``paths`` holds ``(json_path, column, type)`` triples.
+    Plain keys (``$.title``) all come from one parse of the line.
     """
-    is_object = is_json_object("line")
-    raw = [F.get_json_object("line", p) for p, _, _ in paths]
-    typed = [_typed(r, t) for r, (_, _, t) in zip(raw, paths)]
-    bad = [F.when(~converts(r, v), F.lit(c)) for r, v, (_, c, t) in zip(raw, typed, paths) if t != "string"]
-    reason = F.when(~is_object, F.lit("not a JSON object")).otherwise(
-        F.when(F.concat_ws(",", *bad) != "", F.concat(F.lit("value does not convert: "), F.concat_ws(",", *bad)))
-    )
-    out = lines.select("path", "line_no", "line", *[v.alias(c) for v, (_, c, _) in zip(typed, paths)], reason.alias("reason"))
+
+    def text(path: str) -> Column:
+        key = re.fullmatch(r"\$\.(\w+)", path)
+        return F.try_element_at("record", F.lit(key[1])) if key else F.get_json_object("line", path)
+
+    out = _typed_lines(read_records(lines), [(text(p), c, t) for p, c, t in paths])
     columns = [c for _, c, _ in paths]
     return Staged(
         out.where(F.col("reason").isNull()).select("path", "line_no", *columns),

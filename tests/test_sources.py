@@ -168,13 +168,23 @@ def test_lines_that_are_not_one_json_object_are_set_aside(spark):
     from starloom.sources.songs import is_json_object
 
     # Deliberately malformed lines, made up for this test.
-    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", "[1]", "", '{"a":1},{"b":2}', "null"]
-    good = ['{"a":1}', ' {"a": {"b": "x, y"}} ']
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", "[1]", "", '{"a":1},{"b":2}', "null", '{"a":1}] x', '{"a":"x', '{"a":NaN}']
+    good = ['{"a":1}', ' {"a": {"b": "x, y"}} ', "{}", '{"a":1,"a":2}', '{"a":{"b":1,"b":2}}']
     rows = spark.createDataFrame([(x,) for x in [*bad, *good]], "line string")
     found = {r[0]: r[1] for r in rows.select("line", is_json_object("line")).collect()}
     assert [found[x] for x in [*bad, *good]] == [False] * len(bad) + [True] * len(good)
 
 
+def test_records_with_a_repeated_key_are_staged(spark):
+    # Made-up records: the first value counts, whichever way the file is read.
+    bodies = [("p/a", '{"song_id":"S1","song_id":"S2","year":1999}'), ("p/b", '{"song_id":"S3","song_id":null}')]
+    files = song_files(spark, bodies)
+    staged = [stage_song_records(files), first_record_per_file(files), stage_by_json_paths(song_file_lines(files), SONG_JSON_PATHS)]
+    for rows, quarantine in ((s.rows, s.quarantine) for s in staged):
+        assert {(r.path, r.song_id, r.year) for r in rows.collect()} == {("p/a", "S1", 1999), ("p/b", "S3", None)}
+        assert quarantine.count() == 0
+
+
 def test_only_decimal_numbers_convert(spark):
     from starloom.functions.casts import text_to_double
 
