@@ -28,25 +28,49 @@ _GNU_NOTICE = (
 #: Identifiers of the SPDX list for each licence.
 SPDX = {
     "Apache-2.0": ("Apache-2.0",),
+    "Artistic-1.0": ("Artistic-1.0", "Artistic-1.0-Perl"),
     "BSD-3-Clause": ("BSD-3-Clause",),
     "CC-BY-4.0": ("CC-BY-4.0",),
     "CC-BY-NC-4.0": ("CC-BY-NC-4.0",),
     "CC-BY-SA-4.0": ("CC-BY-SA-4.0",),
+    "CC0-1.0": ("CC0-1.0",),
+    "GPL-1.0": ("GPL-1.0", "GPL-1.0-only", "GPL-1.0-or-later"),
     "GPL-2.0": ("GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
     "GPL-3.0": ("GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "ISC": ("ISC",),
+    "LGPL-2.0": ("LGPL-2.0", "LGPL-2.0-only", "LGPL-2.0-or-later"),
+    "LGPL-2.1": ("LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"),
     "LGPL-3.0": ("LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
     "MIT": ("MIT",),
+    "MPL-1.1": ("MPL-1.1",),
     "MPL-2.0": ("MPL-2.0",),
 }
+#: First lines of whole licence texts.  They match exactly, so they outweigh any other licence that the text mentions.
+TITLES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Artistic-1.0", 'The "Artistic License" Preamble'),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "ISC License"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MIT", "MIT License"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+)
 #: Licence and the notice by which files usually state it.
 TEMPLATES = (
     *((k, f"SPDX-License-Identifier: {x}") for k, ids in SPDX.items() for x in ids),
+    *TITLES,
+    ("GPL-1.0", _GNU_NOTICE.format("General", 1)),
     ("GPL-2.0", _GNU_NOTICE.format("General", 2)),
     ("GPL-3.0", _GNU_NOTICE.format("General", 3)),
+    ("LGPL-2.0", _GNU_NOTICE.format("Library General", 2)),
+    ("LGPL-2.1", _GNU_NOTICE.format("Lesser General", 2.1)),
     ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", 3)),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -59,6 +83,7 @@ TEMPLATES = (
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 #: A line is compared with the templates if it holds one of these, in any letter case.

@@ -113,9 +113,10 @@ def plan_blocks(
 
     The blocks of a source are permuted anew in every epoch.
     """
-    totals: dict[object, float] = defaultdict(float)
-    for (s, _), n in counts.items():
-        totals[s] += n
+    by_source: dict[object, dict[int, float]] = defaultdict(dict)
+    for (s, b), n in counts.items():
+        by_source[s][b] = n
+    totals = {s: sum(sizes.values()) for s, sizes in by_source.items()}
     if not totals:
         return []
     weights = temperature_weights(totals, find_exponent(totals, max_repeats, entropy))
@@ -126,7 +127,7 @@ def plan_blocks(
         epochs = weights[s] * budget / totals[s]
         # The number of whole and partial epochs; rounding errors start no new one.
         rounds = max(math.ceil(epochs - 1e-9), 1)
-        blocks = sorted(b for t, b in counts if t == s)
+        blocks = sorted(by_source[s])
         parts: dict[int, list[tuple]] = {b: [] for b in blocks}
         for epoch in range(rounds):
             random.Random(f"{seed} {s} {epoch}").shuffle(blocks)

@@ -31,7 +31,7 @@ SEPARATORS = WHITE_SPACE + bytes(b for b in range(33, 127) if not chr(b).isalnum
 PREFIX_BYTES = (4, 6)
 #: At most this many labelled documents of each class are used to fit the model.
 SAMPLE_PER_CLASS = 4000
-#: Terms that name groups of people.  Each line holds terms that can replace one another.
+#: Terms that name groups of people, in English, German, French and Spanish.  Each line holds terms that can replace one another.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -42,6 +42,21 @@ IDENTITY_TERMS = (
     ("africans", "europeans", "americans", "mexicans", "chinese"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("disabled", "deaf", "blind", "elderly", "young"),
+    # German
+    ("frauen", "männer", "mädchen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwule", "lesben", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer"),
+    # French
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuels", "lesbiennes", "bisexuels"),
+    ("immigrés", "réfugiés", "étrangers"),
+    # Spanish
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexuales", "lesbianas", "bisexuales"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 
 

@@ -188,6 +188,35 @@ def test_usual_notices_name_their_licence(spark):
     assert {r.path: r.license for r in licenses.scan_licenses(table).collect()} == {f[0]: f[2] for f in files}
 
 
+def test_whole_licence_texts_keep_their_own_name(spark):
+    # Title lines of the real texts, each followed by a passage that speaks of other licences.
+    other = """
+
+ 1. Definitions
+ This program may also be used under the terms of the GNU General Public License, Version 2.0, the GNU Lesser
+ General Public License, Version 2.1, or any later versions of those licenses.
+ This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+ License as published by the Free Software Foundation, either version 3 of the License."""
+    titles = {
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================",
+        "MPL-1.1": "   MOZILLA PUBLIC LICENSE\n        Version 1.1",
+        "GPL-1.0": "  GNU GENERAL PUBLIC LICENSE\n   Version 1, February 1989",
+        "LGPL-2.0": "  GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991",
+        "LGPL-2.1": "  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+        "Artistic-1.0": '\t The "Artistic License"\n\n\t\tPreamble',
+    }
+    rows = [(f"{k}/{name}", text) for k, t in titles.items() for name, text in [("COPYING", t + other), ("src/a.c", "int x;")]]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: path.split("/")[0] for path, _ in rows}
+
+
+def test_mixing_plans_many_sources_quickly():
+    counts = {(f"site{s}", b): float(s + b + 1) for s in range(2000) for b in range(4)}
+    plan = mixing.plan_blocks(counts, 4.0, None, None, 1)
+    assert {(s, b) for s, b, _ in plan} == set(counts)
+
+
 def test_every_operator_takes_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

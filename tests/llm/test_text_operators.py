@@ -66,17 +66,18 @@ def test_quality_model_ranks_held_out_texts(spark):
     assert np.isfinite(odd).all() and len(set(odd)) == 1
 
 
-def test_toxicity_model_ignores_group_names(spark):
+@pytest.mark.parametrize("group", ["women", "frauen", "femmes", "mujeres"])
+def test_toxicity_model_ignores_group_names(spark, group):
     """Made-up sentences in which one group is named mostly in abusive texts."""
 
     def make(rng, toxic):
         words = rng.choice([f"word{i}" for i in range(40)], 15).tolist()
         named = rng.random() < (0.8 if toxic else 0.1)
-        return words + (["idiot"] if toxic and rng.random() < 0.9 else []) + (["women"] if named else [])
+        return words + (["idiot"] if toxic and rng.random() < 0.9 else []) + ([group] if named else [])
 
     rows = _texts(spark, make, 600).withColumnRenamed("label", "toxic")
     sample = labelled_sample(rows, rows.select("doc_id", "toxic"), "toxic", 3, 1, 400)
-    texts = pa.array(["word1 word2", "word1 word2 women", "word1 word2 idiot"])
+    texts = pa.array(["word1 word2", f"word1 word2 {group}", "word1 word2 idiot"])
     plain = toxicity.score_texts(texts, toxicity.fit_toxicity(sample, counterfactual=0.0))
     fair = toxicity.score_texts(texts, toxicity.fit_toxicity(sample, counterfactual=20.0))
     assert fair[1] - fair[0] < 0.5 * (plain[1] - plain[0])
