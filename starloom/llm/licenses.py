@@ -13,6 +13,7 @@ pass through.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -98,13 +99,16 @@ def _terms(text: str) -> Counter[str]:
     return Counter(t for t in re.split(_TERM_BREAK, text.lower()) if t)
 
 
-def template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list[tuple], float]:
-    """Rows (term, idf, weight in each unit-length template vector), and the idf of unknown terms."""
+def template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list[dict], float]:
+    """Sparse unit-length vectors of the templates, by term, and the idf of unknown terms."""
     counted = [_terms(text) for _, text in templates]
     total = len(templates)
     idf = {t: math.log((1 + total) / (1 + sum(t in c for c in counted))) + 1 for c in counted for t in c}
     norms = [math.sqrt(sum((n * idf[t]) ** 2 for t, n in c.items())) for c in counted]
-    rows = [(t, i, *(c[t] * i / n for c, n in zip(counted, norms, strict=True))) for t, i in sorted(idf.items())]
+    rows = []
+    for t, i in sorted(idf.items()):
+        uses = [(n, k, c[t] * i / norms[n]) for n, ((k, _), c) in enumerate(zip(templates, counted, strict=True)) if t in c]
+        rows.append({"term": t, "idf": i, "uses": [{"template": n, "license": k, "weight": w} for n, k, w in uses]})
     return rows, math.log(1 + total) + 1
 
 
@@ -112,10 +116,10 @@ def own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], least:
     """(``path``, ``text_key``, ``own``): the best licence with a cosine of ``least`` or more."""
     rows, unknown = template_vectors(templates)
     spark = files.sparkSession
-    names = [f"w{i}" for i in range(len(templates))]
-    literal = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(["term", "idf", *names], r, strict=True)]) for r in rows])
+    uses = "array<struct<template: int, license: string, weight: double>>"
+    kind = f"array<struct<term: string, idf: double, uses: {uses}>>"
     # A few hundred terms of the templates.
-    vectors = F.broadcast(spark.range(1).select(F.inline(literal)))
+    vectors = F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind))))
     lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike(CUES))
     name = F.regexp_extract("path", "[^/]*$", 0)
     # Code and blank comment lines become empty, so they end a block.
@@ -129,14 +133,18 @@ def own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], least:
     terms = notices.select("path", "text_key", "unit", F.explode(F.split(F.lower("notice"), _TERM_BREAK)).alias("term"))
     counted = terms.filter("term != ''").groupBy("path", "text_key", "unit", "term").count().join(vectors, "term", "left")
     weight = F.col("count") * F.coalesce("idf", F.lit(unknown))
-    scored = counted.groupBy("path", "text_key", "unit").agg(
-        F.sqrt(F.sum(weight * weight)).alias("norm"), *[F.sum(weight * F.col(n)).alias(n) for n in names]
+    # Template -1 gathers the squared length of the notice itself.
+    length = F.struct(F.lit(-1).alias("template"), F.lit("").alias("license"), weight.alias("weight"))
+    parts = counted.select(
+        "path", "text_key", "unit", weight.alias("w"), F.explode(F.concat(F.array(length), F.coalesce("uses", F.array().cast(uses)))).alias("use")
     )
-    options = [
-        F.struct((F.coalesce(F.col(n), F.lit(0.0)) / F.col("norm")).alias("score"), F.lit(k).alias("license"))
-        for n, (k, _) in zip(names, templates, strict=True)
-    ]
-    scored = scored.select("path", "text_key", F.explode(F.array(*options)).alias("o")).filter(F.col("o.score") >= least)
+    unit = ["path", "text_key", "unit"]
+    products = parts.groupBy(*unit, "use.template", "use.license").agg(F.sum(F.col("w") * F.col("use.weight")).alias("product"))
+    nearest = F.min_by(F.struct("product", "license"), F.when(F.col("template") >= 0, F.struct(-F.round("product", 9), "license")))
+    norm = F.sqrt(F.max(F.when(F.col("template") < 0, F.col("product"))))
+    scored = products.groupBy(*unit).agg(nearest.alias("n"), norm.alias("norm"))
+    scored = scored.select("path", "text_key", F.struct((F.col("n.product") / F.col("norm")).alias("score"), "n.license").alias("o"))
+    scored = scored.filter(F.col("o.score") >= least)
     best = F.min_by(F.col("o"), F.struct(-F.col("o.score"), F.col("o.license")))
     return scored.groupBy("path", "text_key").agg(best.alias("own"))
 
