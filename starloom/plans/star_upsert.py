@@ -27,12 +27,9 @@ from starloom.operators.loads import insert_ignore, upsert_columns
 from starloom.operators.quality import QualityError
 from starloom.operators.tables import TableStore, table_store
 from starloom.plans import inputs
-from starloom.session import cut_lineage
+from starloom.session import cut_lineage, release, staged_frames
 from starloom.sources.logs import plays, user_id_int
 
-#: Width of the buckets used to number plays in parallel (one minute).
-NUMBERING_BUCKET_MS = 60_000
-
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
@@ -131,20 +128,16 @@ def songplays_batch(events: DataFrame, songs: DataFrame, artists: DataFrame, sta
     Identical log rows are first folded into one row with a count, so a
     large group of copies neither lands in one join task nor is sorted row
     by row; each distinct row gets a block of consecutive ids and is expanded
-    back into its copies at the end.  Rows are numbered inside one-minute
-    buckets of ``ts`` plus the counts of earlier buckets, so numbering is
-    parallel and exact.  Remaining columns break ties deterministically.
+    back into its copies at the end.  The log is read once: numbering writes the
+    folded rows, and the lookup starts from these.  Remaining columns break ties
+    deterministically.
     """
     cols = ["ts", "sessionId", "itemInSession", "userId", "level", "location", "userAgent", "song", "artist", "length"]
     rows = plays(events).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     keys = ["song", "artist", "length"]
     # The lookup returns at most one song for a play, so ids given before it stay valid and it runs once.
-    numbered = identity_key(
-        rows, [F.col(c) for c in cols], F.floor(F.col("ts") / NUMBERING_BUCKET_MS), start_id, "__first_id", weight="__copies"
-    )
-    matched = lookup_first(
-        numbered, song_lookup(songs, artists), keys, "song_id", ["artist_id"], detect_on=plays(events).select(*keys)
-    )
+    numbered = identity_key(rows, [F.col(c) for c in cols], start_id, "__first_id", weight="__copies")
+    matched = lookup_first(numbered, song_lookup(songs, artists), keys, "song_id", ["artist_id"])
     expanded = matched.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     return expanded.select(
         (F.col("__first_id") + F.col("__k")).alias("songplay_id"),
@@ -196,6 +189,14 @@ def upsert_time(spark: SparkSession, source_dir: str, target_dir: str | None = N
     return store.read("time")
 
 
+def _append_plays(store: TableStore, events: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int) -> str:
+    """Append the numbered plays, then delete the files that numbering wrote; return the folder of the new rows."""
+    before = staged_frames()
+    written = store.append("songplays", songplays_batch(events, songs, artists, start_id))
+    release(*staged_frames() - before)
+    return written
+
+
 def upsert_songplays(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append every play to the stored fact, ids above its maximum; return the appended rows.
 
@@ -209,8 +210,8 @@ def upsert_songplays(spark: SparkSession, source_dir: str, target_dir: str | Non
     start = 1
     if store.exists("songplays"):
         start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
-    batch = songplays_batch(inputs.events(spark, source_dir), store.read("songs"), store.read("artists"), start)
-    return spark.read.parquet(store.append("songplays", batch)).select(*SONGPLAY_COLUMNS)
+    written = _append_plays(store, inputs.events(spark, source_dir), store.read("songs"), store.read("artists"), start)
+    return spark.read.parquet(written).select(*SONGPLAY_COLUMNS)
 
 
 def top_songs_by_plays(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -260,7 +261,7 @@ def load_upsert_star(spark: SparkSession, source_dir: str, store: TableStore) ->
     start = 1
     if store.exists("songplays"):
         start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
-    return store.append("songplays", songplays_batch(events, songs, artists, start))
+    return _append_plays(store, events, songs, artists, start)
 
 
 def upsert_star_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

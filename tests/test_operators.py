@@ -93,12 +93,31 @@ def test_identity_key_is_dense_and_ordered(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 10_000), rng.randint(0, 3), i) for i in range(300)]
     df = spark.createDataFrame(rows, "ts long, s long, i long")
-    numbered = identity_key(df, [F.col("ts"), F.col("s"), F.col("i")], F.floor(F.col("ts") / 500), 1, "id")
+    numbered = identity_key(df, [F.col("ts"), F.col("s"), F.col("i")], 1, "id")
     got = [r.i for r in numbered.orderBy("id").collect()]
     assert got == [r[2] for r in sorted(rows)]
     assert sorted(r.id for r in numbered.collect()) == list(range(1, 301))
 
 
+def test_identity_key_spreads_a_busy_minute(spark):
+    """Half of all rows share one value of the first key, yet no range gets much more than its share."""
+    from starloom.session import staged_frames
+
+    df = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("ts"), "id")
+    before = staged_frames()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges would be joined
+    try:
+        numbered = identity_key(df, ["ts", "id"], 1, "n")
+        (placed,) = staged_frames() - before
+        sizes = [r["count"] for r in placed.groupBy(F.shiftright("__place", 33)).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) == 8 and max(sizes) < 1000
+    rows = sorted(numbered.collect(), key=lambda r: r.n)
+    assert [r.n for r in rows] == list(range(1, 4001))
+    assert [(r.ts, r.id) for r in rows] == sorted((r.ts, r.id) for r in rows)
+
+
 def test_hash_key_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([("10", "2018-11-04 00:00:00"), (None, "x")], "a string, b string")
     keys = [r.h for r in df.select(hash_key("a", "b").alias("h")).collect()]
@@ -201,7 +220,7 @@ def test_bucketed_keyed_table_aggregates_without_a_shuffle(spark, tmp_path):
 def test_weighted_identity_key_numbers_copies_as_blocks(spark):
     rows = [(5, "a", 3), (1, "b", 1), (5, "c", 2), (90_000, "d", 4)]
     df = spark.createDataFrame(rows, "ts long, v string, n long")
-    numbered = identity_key(df, [F.col("ts"), F.col("v")], F.floor(F.col("ts") / 60_000), 10, "first", weight="n")
+    numbered = identity_key(df, [F.col("ts"), F.col("v")], 10, "first", weight="n")
     got = {r.v: r.first for r in numbered.collect()}
     assert got == {"b": 10, "a": 11, "c": 14, "d": 16}
 

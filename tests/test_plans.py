@@ -62,10 +62,11 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001, job):
 
 
 def test_plays_meet_the_song_lookup_once(spark, sf001):
-    """Numbering reads its input twice, so the lookup must come after it."""
+    """The lookup comes after numbering, and the numbered plays are no longer read from the log."""
     records = inputs.first_song_records(spark, sf001).rows
     songs = star_upsert.merge_songs(None, records)
     fact = star_upsert.songplays_batch(inputs.events(spark, sf001), songs, star_upsert.merge_artists(None, records))
+    assert "listen_events" not in plan_text(fact)
     tree = plan_text(fact).split("\n\n")[0]
     lookup = star_upsert.song_lookup(songs, star_upsert.merge_artists(None, records))
     # The joins of one lookup, its join to the plays (salted on both sides) and the one that numbers them.
