@@ -14,7 +14,7 @@ Sub-packages:
 
 * ``functions`` -- column expressions (time parts, keys, strict casts, text).
 * ``sources``   -- readers and stagers for the raw inputs.
-* ``operators`` -- relational helpers, skew-safe joins, table loads, checks.
+* ``operators`` -- schema binding, skew-safe joins, table loads, checks.
 * ``plans``     -- the star-schema profiles, keyed tables, arrivals model,
   reports and scheduled runs, each as a job of ``(spark, source_dir)``.
 * ``streaming`` -- Structured Streaming jobs over the event log.

@@ -13,8 +13,8 @@ aggregates the fact first and joins labels to the (small) aggregate.
 from __future__ import annotations
 
 import logging
-
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -468,16 +468,15 @@ def orphan_codes(sources: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
             "source_column", "table_name", "num", "text"
         ).agg(F.count(F.lit(1)).alias("rows"))
         out = counted if out is None else out.unionByName(counted)
-    num_codes = rows.where(F.col("table_name").isin(*NUMERIC_CODE_TABLES)).select(
-        "table_name", F.col("code_num").alias("num")
-    ).distinct()
-    text_codes = rows.where(~F.col("table_name").isin(*NUMERIC_CODE_TABLES)).select(
-        "table_name", F.col("code").alias("text")
-    ).distinct()
-    numeric = out.where(F.col("num").isNotNull()).join(F.broadcast(num_codes), ["table_name", "num"], "left_anti")
-    textual = out.where(F.col("text").isNotNull()).join(F.broadcast(text_codes), ["table_name", "text"], "left_anti")
-    return numeric.select("source_column", code_text(F.col("num")).alias("code"), "rows").unionByName(
-        textual.select("source_column", F.col("text").alias("code"), "rows")
+    numeric = F.col("table_name").isin(*NUMERIC_CODE_TABLES)
+    codes = rows.select(
+        "table_name", F.when(numeric, F.col("code_num")).alias("num"), F.when(~numeric, F.col("code")).alias("text")
+    ).distinct().alias("codes")
+    # One join for numbers and texts, so that the counts are made in one pass over the sources.
+    used = out.alias("used")
+    same = reduce(and_, [F.col(f"used.{c}").eqNullSafe(F.col(f"codes.{c}")) for c in ("table_name", "num", "text")])
+    return used.join(F.broadcast(codes), same, "left_anti").select(
+        "source_column", F.coalesce(code_text(F.col("num")), F.col("text")).alias("code"), "rows"
     )
 
 

@@ -53,8 +53,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for persisted intermediate state.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, a fresh folder is created and registered, which is only
-    appropriate for a single-machine session.
+    neither is set, a local session gets a fresh folder; any other session fails,
+    since its executors would not see the driver's folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -63,6 +63,8 @@ def work_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="starloom-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -78,6 +78,11 @@ def test_code_tables_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_orphan_codes_read_arrivals_once(spark, sf001):
+    plan = plan_text(immigration.arrivals_orphan_codes(spark, sf001))
+    assert sum("Location" in line and "arrivals.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_hot_artists_are_salted_in_the_lake_fact(spark, sf001):
     fact = star_lake.songplays_from(inputs.events(spark, sf001), inputs.song_records(spark, sf001).rows)
     plan = plan_text(fact)

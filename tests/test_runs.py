@@ -89,7 +89,7 @@ def test_namespace_and_table_reset(spark, tmp_path):
 
 
 def test_conform_schema_by_name_and_position(spark):
-    from starloom.operators.relational import conform_schema
+    from starloom.operators.conform import conform_schema
 
     df = spark.createDataFrame([("1", "2.5"), ("x", "3")], "a string, b string")
     by_name = conform_schema(df, "a int, b double", by="name")
@@ -120,3 +120,14 @@ def test_recommended_conf_scales_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = recommended_conf(10 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_a_cluster_session_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from starloom.session import work_root
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(session)
