@@ -654,10 +654,14 @@ def load_manifest(
         for _, t in CODE_TABLE_MARKERS
         if store.exists(t)
     ]
+    failed = f"manifest entries failed: {', '.join(failures)}"
     if stored:
-        check_code_tables(reduce(DataFrame.unionByName, stored))
+        try:
+            check_code_tables(reduce(DataFrame.unionByName, stored))
+        except QualityError as err:
+            raise QualityError(f"{err}; {failed}" if failures else str(err)) from err
     if failures and raise_on_failure:
-        raise QualityError(f"manifest entries failed: {', '.join(failures)}")
+        raise QualityError(failed)
     return report
 
 

@@ -31,6 +31,15 @@ from starloom.session import cut_lineage, release, staged_frames
 from starloom.sources.logs import plays, user_id_int
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
+#: The five tables and their columns, in the order in which they load.
+TABLES = {
+    "songs": "song_id string, title string, artist_id string, year int, duration double",
+    "artists": "artist_id string, name string, location string, latitude double, longitude double",
+    "users": "user_id int, first_name string, last_name string, gender string, level string",
+    "time": "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday string",
+    "songplays": "songplay_id bigint, start_time timestamp_ntz, user_id int, level string, song_id string, "
+                 "artist_id string, session_id bigint, location string, user_agent string",
+}
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
@@ -241,33 +250,39 @@ def top_songs_by_plays(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
 # -- the full load ------------------------------------------------------------
 
 
-def load_upsert_star(spark: SparkSession, source_dir: str, store: TableStore) -> str:
+def load_upsert_star(spark: SparkSession, source_dir: str, store: TableStore, fresh: bool = False) -> str:
     """Merge the whole input into the store's five tables; return the new fact segment.
 
+    With ``fresh``, or if the store has none of the tables, all five are dropped and created empty first.
     Songs and artists load before the log.  Every failure condition is checked
     before the first write, so a failed load leaves all tables unchanged.
     """
+    fresh = fresh or not any(store.exists(name) for name in TABLES)
+
+    def stored(name: str) -> DataFrame | None:
+        return None if fresh else _stored(store, name)
+
     records = cut_lineage(inputs.first_song_records(spark, source_dir).rows)
     events = inputs.events(spark, source_dir)
     validate_plays(events)
     validate_songs(records)
-    songs = merge_songs(_stored(store, "songs"), records)
-    artists = merge_artists(_stored(store, "artists"), records)
-    store.replace("songs", songs)
-    store.replace("artists", artists)
-    songs, artists = store.read("songs"), store.read("artists")
-    store.replace("users", merge_users(_stored(store, "users"), events))
-    store.replace("time", merge_time(_stored(store, "time"), events))
-    start = 1
-    if store.exists("songplays"):
-        start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
-    return _append_plays(store, events, songs, artists, start)
-
-
-def upsert_star_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load fresh tables (or merge into those under ``target_dir``); return this run's fact."""
+    songs, artists = merge_songs(stored("songs"), records), merge_artists(stored("artists"), records)
+    users, time = merge_users(stored("users"), events), merge_time(stored("time"), events)
+    if fresh:
+        for name, ddl in TABLES.items():
+            store.recreate(name, ddl)
+    for name, rows in (("songs", songs), ("artists", artists), ("users", users), ("time", time)):
+        store.replace(name, rows)
+    start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1 if store.exists("songplays") else 1
+    return _append_plays(store, events, store.read("songs"), store.read("artists"), start)
+
+
+def upsert_star_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, fresh: bool = False
+) -> DataFrame:
+    """Load fresh tables, or merge into those under ``target_dir`` unless ``fresh``; return this run's fact."""
     store = table_store(spark, target_dir, "upsert-star")
-    written = load_upsert_star(spark, source_dir, store)
+    written = load_upsert_star(spark, source_dir, store, fresh)
     return spark.read.parquet(written).select(*SONGPLAY_COLUMNS)
 
 

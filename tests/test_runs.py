@@ -113,6 +113,17 @@ def test_manifest_keeps_old_table_when_an_entry_fails(spark, tmp_path, sf001):
         immigration.load_manifest(spark, sf001, store, broken, raise_on_failure=True)
 
 
+def test_failed_code_checks_do_not_hide_failed_entries(spark, tmp_path, sf001):
+    from starloom.operators.quality import QualityError
+    from starloom.plans import immigration
+
+    store = TableStore(spark, str(tmp_path / "model"))
+    store.replace("i94visa", spark.createDataFrame([(None, "made-up label")], "code double, label string"))
+    broken = [{"table": "airport_codes", "kind": "declared", "source": "airport_codes", "ddl": "ident string"}]
+    with pytest.raises(QualityError, match="i94visa.*manifest entries failed: airport_codes"):
+        immigration.load_manifest(spark, sf001, store, broken)
+
+
 def test_recommended_conf_scales_with_input():
     from starloom.session import recommended_conf
 
