@@ -118,6 +118,12 @@ def test_identity_key_spreads_a_busy_minute(spark):
     assert [(r.ts, r.id) for r in rows] == sorted((r.ts, r.id) for r in rows)
 
 
+def test_identity_key_of_no_rows(spark):
+    df = spark.createDataFrame([], "ts long, n long")
+    assert identity_key(df, ["ts"]).columns == ["ts", "n", "id"]
+    assert identity_key(df, ["ts"], weight="n").collect() == []
+
+
 def test_hash_key_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([("10", "2018-11-04 00:00:00"), (None, "x")], "a string, b string")
     keys = [r.h for r in df.select(hash_key("a", "b").alias("h")).collect()]
