@@ -14,6 +14,9 @@ is checked bit by bit, so no link is missed.  Equal fingerprints are one node fr
 fingerprints are first compared with two pivots only; the lookup then skips pairs that are connected
 already, so a large family of near copies is not compared pair by pair.
 
+All joins here are shuffled (``merge``).  Spark guesses the size of a keyed table from its few columns before the
+keys multiply its rows, and would send all of it through its driver to broadcast it.
+
 Two unrelated fingerprints meet with odds of about one in 100,000, so the pairs to check grow with the
 square of the number of distinct fingerprints; beyond some 100 million of them they outweigh the rest.
 
@@ -135,7 +138,7 @@ def link_to_pivots(nodes: DataFrame) -> DataFrame:
         .filter("least != last")
         .select("key", F.explode(F.array_distinct(F.array("top", "least"))).alias("b"))
     )
-    pairs = homes.select("key", F.col("fp").alias("a")).join(pivots, "key")
+    pairs = homes.select("key", F.col("fp").alias("a")).join(pivots.hint("merge"), "key")
     return pairs.filter(_near("a", "b") & (F.col("a") != F.col("b"))).select("a", "b").distinct()
 
 
@@ -155,11 +158,12 @@ def link_components(nodes: DataFrame) -> DataFrame:
         F.bit_or("fp").alias("any_set"),
     )
     may_link = F.expr(f"bit_count(fp & ~any_set) + bit_count(~fp & all_set) <= {MAX_BITS}")
-    seekers = _keyed(nodes.select("fp", "label"), lookup=True).join(main, "key").filter(may_link & F.expr("mixed or label != main"))
+    seekers = _keyed(nodes.select("fp", "label"), lookup=True).join(main.hint("merge"), "key")
+    seekers = seekers.filter(may_link & F.expr("mixed or label != main"))
     seekers = stage(seekers.select("key", F.col("fp").alias("fp_a"), F.col("label").alias("a"), "main"), "seekers")
-    kept = homes.join(main.filter("mixed"), "key").filter("label != main")
+    kept = homes.join(main.filter("mixed").hint("merge"), "key").filter("label != main")
     links = [
-        seekers_side.join(homes_side.select("key", F.col("fp").alias("fp_b"), F.col("label").alias("b")), "key")
+        seekers_side.join(homes_side.select("key", F.col("fp").alias("fp_b"), F.col("label").alias("b")).hint("merge"), "key")
         .filter((F.col("a") != F.col("b")) & _near("fp_a", "fp_b"))
         .select("a", "b")
         for seekers_side, homes_side in ((seekers.filter("a != main"), homes), (seekers.filter("a = main"), kept))
@@ -178,13 +182,14 @@ def near_fingerprint_groups(documents: DataFrame, n_words: int = 5) -> DataFrame
     nodes = stage(found.groupBy("fp").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")), "nodes")
     first = component_labels(link_to_pivots(nodes.select("fp", "texts"))).withColumnRenamed("node", "fp")
     sizes = first.groupBy("label").agg(F.count("*").alias("size"))
-    placed = nodes.join(first.join(sizes, "label"), "fp", "left").select(
+    placed = nodes.join(first.join(sizes.hint("merge"), "label").hint("merge"), "fp", "left").select(
         "fp", "first", F.coalesce("label", "fp").alias("label"), F.coalesce("size", F.lit(1).cast("long")).alias("size")
     )
     placed = stage(placed, "placed")
     merged = component_labels(link_components(placed.select("fp", "label", "size")))
-    placed = placed.join(merged.toDF("label", "joined"), "label", "left").select(
+    placed = placed.join(merged.toDF("label", "joined").hint("merge"), "label", "left").select(
         "fp", "first", F.coalesce("joined", "label").alias("label")
     )
     least = placed.groupBy("label").agg(F.min("first").alias("component_id"))
-    return found.join(placed.join(least, "label").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    placed = placed.join(least.hint("merge"), "label").select("fp", "component_id")
+    return found.join(placed.hint("merge"), "fp").select("doc_id", "fp", "component_id")

@@ -169,3 +169,9 @@ def test_clusters_of_few_huge_and_no_vectors(spark):
     few = centroids.cluster_vectors(spark.createDataFrame([(1, [3e38] * 64), (2, [-3e38] * 64)], schema)).collect()
     assert sorted((r.vec_id, r.distance) for r in few) == [(1, 0), (2, 0)]
     assert centroids.cluster_vectors(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_keyed_fingerprints_are_not_broadcast(spark):
+    nodes = simhash.stage(spark.range(1000).selectExpr("xxhash64(id) fp", "1L texts"), "nodes")
+    plan = simhash.link_to_pivots(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
