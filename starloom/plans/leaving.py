@@ -67,6 +67,17 @@ def users_at(daily: DataFrame, dates: list[dt.date]) -> DataFrame:
     return periods.where(F.col("days") > 0).select("date", "user_id", "has_left", array_to_vector(_signs()).alias("signs"))
 
 
+def _chance(weights: list[float], intercept: float) -> Column:
+    """Chance of leaving by the learned weights of the signs.
+
+    The fitted model itself stays out of the tasks: it holds its training summary and, with that, the session, which
+    can't be sent to them once it has served an ``Observation``.
+    """
+    weighted = F.zip_with(vector_to_array("signs"), F.array(*map(F.lit, weights)), lambda sign, weight: sign * weight)
+    total = F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b) + F.lit(intercept)
+    return 1 / (1 + F.exp(-total))
+
+
 def learning_dates(first_day: dt.date, date: dt.date) -> list[dt.date]:
     """Dates whose following period ends by ``date``.  All but the latest also need a whole period of log before them."""
     dates = [date - dt.timedelta(days=PERIOD_DAYS + 7 * k) for k in range(LEARNING_DATES)]
@@ -90,10 +101,10 @@ def leaving_risks(events: DataFrame, date: dt.date | None = None) -> DataFrame:
     if 0 < leavers < users:
         # Each sign's weight is held near zero as if by one user's evidence, whatever the number of users.
         model = LogisticRegression(
-            featuresCol="signs", labelCol="label", probabilityCol="chances", regParam=1 / users, standardization=False,
+            featuresCol="signs", labelCol="label", regParam=1 / users, standardization=False,
             maxIter=200, tol=1e-8,
         ).fit(known.withColumn("label", F.col("has_left").cast("double")))
-        scored = model.transform(asked).withColumn("risk", F.round(vector_to_array("chances")[1], 6))
+        scored = asked.withColumn("risk", F.round(_chance(model.coefficients.toArray().tolist(), model.intercept), 6))
     else:
         scored = asked.withColumn("risk", F.lit((leavers + 1) / (users + 2)))
     release(known)

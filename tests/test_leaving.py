@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starloom.plans.leaving import leaving_risks, learning_dates
@@ -56,6 +57,13 @@ def test_logs_without_leavers_or_rows(spark, log):
     assert leaving_risks(log.limit(0)).collect() == []
 
 
+def test_risks_in_a_session_that_observed_a_query(spark, log):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert len(leaving_risks(log, DATE).collect()) == 600
+
+
 def test_learning_dates_end_before_the_date():
     dates = learning_dates(dt.date(2024, 2, 26), DATE)
     assert dates == [dt.date(2024, 3, 25)]
