@@ -108,3 +108,15 @@ def test_lake_songs_keep_an_empty_artist_id(spark, tmp_path):
     )
     songs = star_lake.write_songs(TableStore(spark, str(tmp_path / "lake")), record)
     assert [r.artist_id for r in songs.collect()] == [""]
+
+
+def test_lake_songs_are_written_by_many_tasks(spark, tmp_path):
+    from starloom.operators.tables import TableStore
+
+    # Made-up songs, each of another artist and so in a folder of its own.
+    song = "concat('S', id) song_id, 'T' title, concat('A', id) artist_id, 2001 year, 1.5D duration"
+    records = spark.sql(f"select {song} from range(40)")
+    songs = star_lake.write_songs(TableStore(spark, str(tmp_path / "lake")), records)
+    files = [r[0] for r in songs.select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 40
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 4
