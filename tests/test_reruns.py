@@ -74,6 +74,14 @@ def test_lake_partition_read_back(spark, tmp_path, data_dir):
     assert fact.select("songplay_id").distinct().count() == fact.count()
 
 
+def test_lake_load_does_not_list_the_song_folders(spark, tmp_path, data_dir, monkeypatch):
+    opened, read_back = [], star_lake._read_back
+    monkeypatch.setattr(star_lake, "_read_back", lambda store, name, schema: opened.append(name) or read_back(store, name, schema))
+    star_lake.lake_star_load(spark, f"{data_dir}/sf0.001", str(tmp_path / "lake"))
+    assert opened == ["artists", "users", "time", "songplays"]
+    assert TableStore(spark, str(tmp_path / "lake")).read("songs").count() > 0
+
+
 def test_replaced_slices_match_whatever_number_type_the_caller_uses(spark, tmp_path):
     from starloom.operators.tables import TableStore
 
