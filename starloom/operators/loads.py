@@ -17,11 +17,16 @@ partial row per task rather than one giant group.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from glob import glob
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.folders import join_files, local_folder
+from starloom.session import new_run_dir, remove_made
+
 
 def _order_struct(order: list) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
@@ -123,13 +128,27 @@ def layout_interleaved(df: DataFrame, columns: list[str], files: int, within: Se
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """UTF-8 CSV with a header and every field quoted, text kept exactly.
 
-    ``single_file`` gathers the output into one file, which is what a
-    downstream single-file consumer needs; the rows are written by one task.
+    ``single_file`` makes one file in the folder ``path``, which is what a downstream single-file consumer needs.
+    In a mounted folder many tasks write it together.  Other file systems take a file from one writer only, so
+    there one task writes all rows.
     """
-    out = df.coalesce(1) if single_file else df
+    spark = df.sparkSession
+    parts = new_run_dir(spark, "csv-parts") if single_file else None
+    folder = local_folder(spark, path) if single_file else None
+    if not folder or not (local_parts := local_folder(spark, parts)):
+        _write_csv(df.repartition(1) if single_file else df, path, header=True)
+        return
+    _write_csv(df, parts, header=False)
+    os.makedirs(folder)
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns) + "\n"
+    join_files(spark, sorted(glob(f"{local_parts}/part-*")), f"{folder}/part-00000.csv", header.encode())
+    remove_made(spark, parts)
+
+
+def _write_csv(df: DataFrame, path: str, header: bool) -> None:
     (
-        out.write.mode("errorifexists")
-        .option("header", True)
+        df.write.mode("errorifexists")
+        .option("header", header)
         .option("quoteAll", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -139,18 +158,19 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
     )
 
 
-def read_csv_quoted(spark, path: str, columns: list[str]) -> DataFrame:
+def read_csv_quoted(spark, path: str, columns: list[str], line_breaks: bool = True) -> DataFrame:
     """Read back a file written by :func:`write_csv_quoted`, all columns as text.
 
     Every field is quoted, so an empty field is empty text; the NULL marker is
     set to a character that never occurs so that it is not read as NULL.
+    Without ``line_breaks`` (LF) inside fields, many tasks share a large file; with them, one task reads it.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
+    reader = spark.read.option("multiLine", True) if line_breaks else spark.read.option("lineSep", "\n")
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")

@@ -175,13 +175,13 @@ def event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_csv_consolidation(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
     """Write all kept events as one fully quoted CSV; return the file read back.
 
-    The parse runs in parallel over the input; one shuffle then gathers the
-    rows for the single writer the one-file output needs, which only writes.
+    Many tasks write the file and read it.  Only if a raw line holds a line break inside a field must one task read it.
     """
     path = target_path or new_run_dir(spark, "event-csv") + "/events.csv"
-    rows = consolidate(event_lines(spark, source_dir)).select(*CONSOLIDATED_COLUMNS).repartition(1)
-    write_csv_quoted(rows, path, single_file=False)
-    return read_csv_quoted(spark, path, CONSOLIDATED_COLUMNS)
+    lines = event_lines(spark, source_dir)
+    write_csv_quoted(consolidate(lines).select(*CONSOLIDATED_COLUMNS), path)
+    line_breaks = not lines.where(F.col("line").contains("\n")).isEmpty()
+    return read_csv_quoted(spark, path, CONSOLIDATED_COLUMNS, line_breaks)
 
 
 def _write_table(spark: SparkSession, source_dir: str, name: str, target_dir: str | None) -> DataFrame:

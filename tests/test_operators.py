@@ -1,5 +1,6 @@
 """Merges, skew-safe joins, dense numbering, the table store and quality checks."""
 
+import csv
 import glob
 import random
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key, identity_key
-from starloom.operators import joins
+from starloom.operators import folders, joins
 from starloom.operators.loads import insert_ignore, last_write_wins, read_csv_quoted, upsert_columns, write_csv_quoted
 from starloom.operators.quality import (
     QualityError,
@@ -163,6 +164,26 @@ def test_quoted_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, read_csv_quoted(spark, path, ["c1", "c2", "c3"]).collect())) == sorted(rows)
 
 
+def test_many_tasks_write_and_read_one_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 1000)
+    rows = [(f"é {i}", 'say "hi", \r ' * (i % 3), " x ") for i in range(500)]
+    df = spark.createDataFrame(rows, "c1 string, `c\"2` string, c3 string").repartition(4)
+    path = str(tmp_path / "out.csv")
+    write_csv_quoted(df, path)
+    (file,) = glob.glob(path + "/*")
+    with open(file, encoding="utf-8", newline="") as text:
+        header, *written = csv.reader(text)
+    assert header == df.columns and sorted(map(tuple, written)) == sorted(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        back = read_csv_quoted(spark, path, df.columns, line_breaks=False)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_key_checks_report_failing_and_passing_inputs(spark):
     parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int")
     child = spark.createDataFrame([(1,), (3,), (None,)], "pid int")
