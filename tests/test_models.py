@@ -135,6 +135,15 @@ def test_ingest_stream_restart_gives_same_table(spark, tmp_path):
     assert out.select("src_file", "session_id", "item_in_session").distinct().count() == 12
 
 
+def test_ingest_stream_saves_only_the_changes_of_a_batch(spark, tmp_path):
+    day = "log_data/2025/03/2025-03-01-events.json"
+    events = log_rows(spark, [dict(ts=1740787200000, page="NextSong", userId="1", level="free", sessionId=1, itemInSession=0, src_file=day)])
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "chk"
+    _land(spark, events, landing, [day])
+    assert streams.ingest_plays(spark, landing, str(tmp_path / "plays"), str(checkpoint)).count() == 1
+    assert list(checkpoint.glob("state/**/*.changelog"))
+
+
 def test_hourly_stream_counts(spark, tmp_path):
     day = "log_data/2025/03/2025-03-01-events.json"
     rows = [dict(ts=1740787200000 + k * 600_000, page="NextSong", userId="1", level=("paid" if k % 2 else "free"),
