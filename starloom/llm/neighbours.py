op4_nearest_vectors: count collisions by comparing places

Symptom: nearly all CPU time of the vector search goes into counting how often vectors collide with a query.
Evidence: on 51,282 vectors it took 1,705 CPU seconds a GB, 1,529 of them in Python. The windows hold most of a block, so gathering and counting the row numbers inside them copied several MB for each query.
Fix: keep each vector's place on every line in two bytes and compare it with the ends of the window. The windows, the candidates and the scores stay the same.
Effect: at 0.6 GB of input CPU 183 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 9492 -> 6521 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 135 -> 85 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 135 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -42,9 +42,13 @@ class ProjectionIndex:
         self.vectors = vectors
         rest = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))
         self.lines = np.random.default_rng(11).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
-        placed = vectors @ self.lines[:-1] + rest[:, None] * self.lines[-1]
-        self.order = np.argsort(placed, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(placed.T, self.order, axis=1)
+        placed = (vectors @ self.lines[:-1] + rest[:, None] * self.lines[-1]).T.copy()
+        order = np.argsort(placed, axis=1, kind="stable")
+        # Place of every vector on each line, in the smallest type that holds it.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=self.places.dtype)[None], axis=1)
+        placed.sort(axis=1)
+        self.sorted = placed
         self.length = length
         self.width = 0.5 * length
 
@@ -55,24 +59,18 @@ class ProjectionIndex:
             return np.arange(n)
         centre = query @ self.lines[:-1] * (self.length / np.linalg.norm(query))
         needed = int(COLLISIONS * PROJECTIONS)
-        counts = np.zeros(n, np.int64)
         # Queries of a block need similar windows, so each starts a little below the last one's.
         width = self.width / WIDENING
-        low = high = None
         while True:
-            new_low = np.array([s.searchsorted(c - width) for s, c in zip(self.sorted, centre, strict=True)])
-            new_high = np.array([s.searchsorted(c + width, "right") for s, c in zip(self.sorted, centre, strict=True)])
-            if low is None:
-                rings = [o[a:b] for o, a, b in zip(self.order, new_low, new_high, strict=True)]
-            else:
-                rings = [o[a:b] for o, a, b in zip(self.order, new_low, low, strict=True)]
-                rings += [o[a:b] for o, a, b in zip(self.order, high, new_high, strict=True)]
-            counts += np.bincount(np.concatenate(rings), minlength=n)
-            found = np.flatnonzero(counts >= needed)
+            low = [s.searchsorted(c - width) for s, c in zip(self.sorted, centre, strict=True)]
+            high = [s.searchsorted(c + width, "right") for s, c in zip(self.sorted, centre, strict=True)]
+            # Windows hold most of a block, so comparing all places costs less than gathering what lies inside.
+            low, high = (np.array(x, self.places.dtype)[:, None] for x in (low, high))
+            inside = (self.places >= low) & (self.places < high)
+            found = np.flatnonzero(inside.sum(axis=0, dtype=np.min_scalar_type(PROJECTIONS)) >= needed)
             if len(found) >= least:
                 self.width = width
                 return found
-            low, high = new_low, new_high
             width *= WIDENING
 
 

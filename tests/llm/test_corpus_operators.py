@@ -133,6 +133,23 @@ def test_neighbours_are_found_among_many_components(spark):
     assert hits >= 0.9 * 100 * 20
 
 
+def test_candidates_lie_in_enough_windows():
+    vectors = np.random.default_rng(7).normal(size=(900, 8))
+    vectors = np.vstack([vectors, vectors[:100]])  # repeated vectors share all their places
+    length = np.sqrt((vectors**2).sum(axis=1).max())
+    index = neighbours.ProjectionIndex(vectors, length)
+    assert index.places.itemsize == 2
+    rest = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))
+    placed = np.column_stack([vectors, rest]) @ index.lines
+    for query in vectors[::50]:
+        found = index.candidates(query, 300)
+        centre = query @ index.lines[:-1] * (length / np.linalg.norm(query))
+        hits = (np.abs(placed - centre) <= index.width).sum(axis=1)
+        assert len(found) >= 300
+        assert found.tolist() == np.flatnonzero(hits >= neighbours.COLLISIONS * neighbours.PROJECTIONS).tolist()
+    assert index.candidates(vectors[0], 1000).tolist() == list(range(1000))
+
+
 def test_url_rules_and_learned_templates(spark):
     site_rules = [urls.SiteRule("com/", "allow"), urls.SiteRule("a.com/x/", "block"), urls.SiteRule("b.net/ad/1", "block")]
     rows = ["http://www.A.com/x/1?q", "http://a.com/y", "http://ba.com/x/1", "http://a.com", "no url", None, "s://b.net/ok/5"]
